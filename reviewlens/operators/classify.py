@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import IDF, HashingTF, NGram, RegexTokenizer, VectorAssembler
+from pyspark.ml.feature import IDF, HashingTF, RegexTokenizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,19 +26,16 @@ def labelled_reviews(reviews: DataFrame, seed: int = 42, train: float = 0.8) ->
     )
 
 
-def star_pipeline(features: int = 1 << 18, iterations: int = 50, reg: float = 0.01) -> Pipeline:
+def star_pipeline(features: int = 1 << 14, iterations: int = 30, reg: float = 0.05) -> Pipeline:
+    """Letter-run tokens -> hashed term counts -> IDF -> multinomial logistic regression."""
     tokens = RegexTokenizer(inputCol="rev_text", outputCol="_tokens", pattern=r"\p{L}+", gaps=False, toLowercase=True)
-    bigrams = NGram(n=2, inputCol="_tokens", outputCol="_bigrams")
-    tf1 = HashingTF(inputCol="_tokens", outputCol="_tf1", numFeatures=features)
-    tf2 = HashingTF(inputCol="_bigrams", outputCol="_tf2", numFeatures=features)
-    idf1 = IDF(inputCol="_tf1", outputCol="_idf1", minDocFreq=2)
-    idf2 = IDF(inputCol="_tf2", outputCol="_idf2", minDocFreq=2)
-    both = VectorAssembler(inputCols=["_idf1", "_idf2"], outputCol="features")
+    tf = HashingTF(inputCol="_tokens", outputCol="_tf", numFeatures=features)
+    idf = IDF(inputCol="_tf", outputCol="features", minDocFreq=2)
     model = LogisticRegression(
         featuresCol="features", labelCol="label", maxIter=iterations, regParam=reg,
         elasticNetParam=0.0, family="multinomial",
     )
-    return Pipeline(stages=[tokens, bigrams, tf1, tf2, idf1, idf2, both, model])
+    return Pipeline(stages=[tokens, tf, idf, model])
 
 
 def fit_star_classifier(labelled: DataFrame) -> PipelineModel:
