@@ -6,10 +6,12 @@ request exactly).
 
 from __future__ import annotations
 
+import sys
 import math
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,6 +19,10 @@ from pyspark.sql import types as T
 from reviewlens.functions.ranking import top_k_per_group
 from reviewlens.functions.text import letter_tokens
 
+# The Pandas functions below run in Python workers; shipping them by value
+# means executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 EARTH_RADIUS_KM = 6371.0088
 DEFAULT_RADIUS_KM = 5.0
 # Finest grid cell edge, in km of chord length; level L has edges FINEST * 2^L.

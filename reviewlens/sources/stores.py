@@ -58,13 +58,17 @@ def jdbc_store(
     )
 
 
-def bucket_column(key: str, buckets: int):
-    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+def _keys(key: str | list[str]) -> list[str]:
+    return [key] if isinstance(key, str) else list(key)
 
 
-def latest_per_key(df: DataFrame, key: str, version: str) -> DataFrame:
+def bucket_column(key: str | list[str], buckets: int):
+    return F.pmod(F.xxhash64(*_keys(key)), F.lit(buckets)).cast("int")
+
+
+def latest_per_key(df: DataFrame, key: str | list[str], version: str) -> DataFrame:
     """One row per key: the row with the greatest ``version`` (copies count once)."""
-    w = Window.partitionBy(key).orderBy(F.col(version).desc())
+    w = Window.partitionBy(*_keys(key)).orderBy(F.col(version).desc())
     return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
@@ -76,7 +80,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def upsert_latest(
-    batch: DataFrame, path: str, key: str, version: str, buckets: int = 64
+    batch: DataFrame, path: str, key: str | list[str], version: str, buckets: int = 64
 ) -> None:
     """Merge ``batch`` into the table at ``path``: per key, the row with the greatest version wins.
 
