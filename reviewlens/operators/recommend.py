@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from reviewlens.functions.hashing import unit_hash
 from reviewlens.functions.ranking import top_k, top_k_per_group
+from reviewlens.functions.skew import chunked_join
+from reviewlens.functions.text import letter_tokens
 from reviewlens.session import ensure_checkpoint_dir
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row number in its low 33 bits
@@ -202,3 +204,57 @@ def explanation_prompts(pairs: DataFrame, business: DataFrame, template: str = P
             field(F.col("attributes")),
         ).alias("prompt"),
     )
+
+
+def keyword_recommendations(reviews: DataFrame, business: DataFrame, terms: int = 20, k: int = 5) -> DataFrame:
+    """Match the key terms of a member's positive reviews with those of every business's reviews.
+
+    A business document is all letter tokens of its current reviews;
+    weight(t) = count of t * ln(N / df(t)) with N the number of reviewed
+    businesses and df(t) the businesses whose document has t. Businesses and
+    member profiles (reviews with at least 4 stars, weighted with the same N
+    and df) keep their ``terms`` heaviest terms; the score is the cosine of
+    the kept vectors. Each member gets the k best businesses they never
+    reviewed. Terms of weight 0 change neither dot products nor norms and
+    are left out of the term join, which is chunked against popular terms.
+    """
+    known = reviews.join(
+        business.select(F.col("business_id").alias("rev_business_id")), "rev_business_id", "left_semi"
+    )
+    tokens = known.select(
+        "rev_user_id", "rev_business_id", "rev_stars",
+        F.explode(letter_tokens(F.col("rev_text"))).alias("term"),
+    )
+    n_docs = known.agg(F.count_distinct("rev_business_id")).scalar()
+    doc_tf = tokens.groupBy("rev_business_id", "term").agg(F.count(F.lit(1)).alias("_tf"))
+    idf = doc_tf.groupBy("term").agg(F.log(n_docs / F.count(F.lit(1))).alias("_idf"))
+
+    def kept(tf: DataFrame, owner: str) -> DataFrame:
+        weighted = tf.join(idf, "term").select(owner, "term", (F.col("_tf") * F.col("_idf")).alias("w"))
+        top = top_k_per_group(weighted, [owner], [F.col("w").desc(), F.col("term").asc()], terms, "_r")
+        return top.where(F.col("w") > 0).drop("_r")
+
+    b_vec = kept(doc_tf, "rev_business_id").withColumnRenamed("rev_business_id", "business_id")
+    u_tf = (
+        tokens.where(F.col("rev_stars") >= 4)
+        .groupBy(F.col("rev_user_id").alias("user_id"), "term")
+        .agg(F.count(F.lit(1)).alias("_tf"))
+    )
+    u_vec = kept(u_tf, "user_id")
+    b_norm = b_vec.groupBy("business_id").agg(F.sqrt(F.sum(F.col("w") ** 2)).alias("_nb"))
+    u_norm = u_vec.groupBy("user_id").agg(F.sqrt(F.sum(F.col("w") ** 2)).alias("_nu"))
+    pairs = chunked_join(
+        u_vec.withColumnRenamed("w", "_wu"), b_vec.withColumnRenamed("w", "_wb"),
+        "term", "user_id", "business_id",
+    )
+    dots = pairs.groupBy("user_id", "business_id").agg(F.sum(F.col("_wu") * F.col("_wb")).alias("_dot"))
+    reviewed = known.select(F.col("rev_user_id").alias("user_id"), F.col("rev_business_id").alias("business_id"))
+    scored = (
+        dots.join(u_norm, "user_id").join(b_norm, "business_id")
+        .select("user_id", "business_id", (F.col("_dot") / (F.col("_nu") * F.col("_nb"))).alias("score"))
+        .where(F.col("score") > 0)
+        .join(reviewed, ["user_id", "business_id"], "left_anti")
+    )
+    return top_k_per_group(
+        scored, ["user_id"], [F.round("score", 6).desc(), F.col("business_id").asc()], k
+    ).select("user_id", "business_id", "score", F.col("rank").cast("int"))
