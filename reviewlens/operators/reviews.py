@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlens.functions.ranking import top_k
+from reviewlens.operators.feed import current_reviews
 
 
 
@@ -206,6 +207,15 @@ def orphan_review_report(reviews: DataFrame, business: DataFrame, users: DataFra
     )
 
 
-def first_reviews_by_id(reviews: DataFrame, n: int = 10000) -> DataFrame:
-    """The first ``n`` current reviews in review_id order: a reproducible capped input."""
-    return top_k(reviews, n, [F.col("review_id").asc()])
+def first_reviews_by_id(feed: DataFrame, n: int = 10000) -> DataFrame:
+    """The first ``n`` current reviews in review_id order: a reproducible capped input.
+
+    Takes the raw feed. The n-th smallest distinct review_id is found from
+    the id column alone; only feed rows at or below it (a filter that reaches
+    the Parquet scan) are deduplicated, so the full rows of the rest of the
+    feed never enter a shuffle.
+    """
+    ids = feed.select("review_id").distinct()
+    bound = top_k(ids, n, [F.col("review_id").asc()]).agg(F.max("review_id")).scalar()
+    head = feed.where(F.col("review_id") <= bound)
+    return top_k(current_reviews(head), n, [F.col("review_id").asc()])

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reviewlens.functions.ranking import top_k_per_group
+from reviewlens.functions.skew import chunked_join
 from reviewlens.functions.text import letter_tokens
 
 # The Pandas functions below run in Python workers; shipping them by value
@@ -116,7 +117,11 @@ def nearby_businesses(
             (F.floor(F.col("_z") / edge_r) + F.col("_dz")).alias("cz"),
         )
     )
-    cand = r_cells.join(b_cells, ["level", "cx", "cy", "cz"]).select(
+    # A dense area (many businesses and many requests in the same cells) is
+    # chunked so no task holds a hot cell's whole product.
+    cand = chunked_join(
+        r_cells, b_cells, ["level", "cx", "cy", "cz"], "request_id", "business_id"
+    ).select(
         "request_id", "business_id", "radius",
         haversine_km(F.col("r_lat"), F.col("r_lon"), F.col("b_lat"), F.col("b_lon")).alias("distance_km"),
     ).where(F.col("distance_km") <= F.col("radius"))
@@ -207,7 +212,8 @@ def keyword_search(requests: DataFrame, business: DataFrame, k: int = 5) -> Data
     """Top-k businesses per request by the number of query words found in name and categories.
 
     Words are lower-cased runs of Unicode letters. Requests are matched to
-    businesses through an equi-join on the word, and scores are counted per
+    businesses through an equi-join on the word (chunked, since a common word
+    pairs many requests with many businesses), and scores are counted per
     (request, business) with partial aggregation.
     """
     q_terms = distinct_requests(requests).select(
@@ -218,7 +224,7 @@ def keyword_search(requests: DataFrame, business: DataFrame, k: int = 5) -> Data
         "business_id", "stars", F.explode(F.array_distinct(letter_tokens(text))).alias("term")
     )
     scores = (
-        q_terms.join(b_terms, "term")
+        chunked_join(q_terms, b_terms, "term", "request_id", "business_id")
         .groupBy("request_id", "business_id", "stars")
         .agg(F.count(F.lit(1)).alias("score"))
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewlens.operators import business as ops
-from reviewlens.plans.common import table, write_result_tables
+from reviewlens.plans.common import report_counts_sql, table, write_result_tables
 
 TOP_MERCHANTS_SQL = """
 SELECT name, count(name) AS name_count FROM businesses
@@ -69,6 +69,22 @@ FROM businesses WHERE contains(categories, 'Restaurants')
 GROUP BY 1, 2 ORDER BY 1 NULLS FIRST, 2
 """
 
+BUSINESS_REPORT_JOB_SQL = report_counts_sql(
+    {
+        "top_merchants": TOP_MERCHANTS_SQL,
+        "top_cities": TOP_CITIES_SQL,
+        "top_states": TOP_STATES_SQL,
+        "top_merchant_ratings": TOP_MERCHANT_RATINGS_SQL,
+        "top_rated_cities": TOP_RATED_CITIES_SQL,
+        "distinct_categories": DISTINCT_CATEGORIES_SQL,
+        "top_categories": TOP_CATEGORIES_SQL,
+        "five_star_merchants": FIVE_STAR_MERCHANTS_SQL,
+        "cuisine_counts": CUISINE_COUNTS_SQL,
+        "cuisine_review_totals": CUISINE_REVIEW_TOTALS_SQL,
+        "cuisine_rating_distribution": CUISINE_RATING_DISTRIBUTION_SQL,
+    }
+)
+
 
 def _b(spark: SparkSession, folder: str) -> DataFrame:
     return table(spark, folder, "businesses")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.operators import checkins as ops
-from reviewlens.plans.common import result_table_name, table, write_result_tables
+from reviewlens.plans.common import report_counts_sql, result_table_name, table, write_result_tables
 
 # Distinct checkins rows and their trimmed items, shared by the SQL below.
 CHECKIN_ITEMS_SQL = """
@@ -67,6 +67,15 @@ SELECT * FROM (
 ) WHERE rank <= 5
 """
 
+CHECKIN_REPORT_JOB_SQL = report_counts_sql(
+    {
+        "checkins_per_year": CHECKINS_PER_YEAR_SQL,
+        "checkins_per_hour": CHECKINS_PER_HOUR_SQL,
+        "checkins_per_city": CHECKINS_PER_CITY_SQL,
+        "checkins_per_business": CHECKINS_PER_BUSINESS_SQL,
+    }
+)
+
 
 def _events(spark: SparkSession, folder: str) -> DataFrame:
     return ops.checkin_events(table(spark, folder, "checkins"))

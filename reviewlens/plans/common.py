@@ -20,6 +20,15 @@ current_reviews AS (
 )"""
 
 
+def report_counts_sql(statements: Mapping[str, str]) -> str:
+    """SQL giving (result, row_count) for a report job from its queries' SQL statements."""
+    parts = [
+        f"SELECT '{name}' AS result, CAST(count(*) AS BIGINT) AS row_count FROM ({sql.strip()}) AS q_{i}"
+        for i, (name, sql) in enumerate(statements.items())
+    ]
+    return "\nUNION ALL\n".join(parts)
+
+
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_table(spark, folder, name)
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reviewlens.operators import checkins as checkin_ops
 from reviewlens.operators import users as ops
-from reviewlens.plans.common import table, write_result_tables
+from reviewlens.plans.common import report_counts_sql, table, write_result_tables
 
 USERS_JOINED_PER_YEAR_SQL = """
 SELECT CAST(year(user_since) AS INTEGER) AS joining_year, count(*) AS user_count
@@ -63,6 +63,17 @@ SELECT c.join_year, c.new_users, c.total_reviews, c.elite_users, c.total_tips,
 FROM cohorts c LEFT JOIN years y ON c.join_year = y.y ORDER BY 1
 """
 
+USER_REPORT_JOB_SQL = report_counts_sql(
+    {
+        "users_joined_per_year": USERS_JOINED_PER_YEAR_SQL,
+        "top_reviewers": TOP_REVIEWERS_SQL,
+        "top_users_by_fans": TOP_USERS_BY_FANS_SQL,
+        "elite_share_per_year": ELITE_SHARE_PER_YEAR_SQL,
+        "silent_share_per_year": SILENT_SHARE_PER_YEAR_SQL,
+        "yearly_activity": YEARLY_ACTIVITY_SQL,
+    }
+)
+
 
 def _u(spark: SparkSession, folder: str) -> DataFrame:
     return table(spark, folder, "reviewers")

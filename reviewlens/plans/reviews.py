@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reviewlens.operators import checkins as checkin_ops
 from reviewlens.operators import reviews as ops
-from reviewlens.plans.common import CURRENT_REVIEWS_SQL, reviews_now, table, write_result_tables
+from reviewlens.plans.common import CURRENT_REVIEWS_SQL, report_counts_sql, reviews_now, table, write_result_tables
 
 REVIEWS_PER_YEAR_SQL = f"""WITH {CURRENT_REVIEWS_SQL}
 SELECT CAST(year(rev_date) AS INTEGER) AS year, count(*) AS review_count
@@ -109,6 +109,14 @@ FROM businesses b LEFT JOIN per ON per.rev_business_id = b.business_id
 LEFT JOIN counts c ON c.business_id = b.business_id
 """
 
+RATING_REPORT_JOB_SQL = report_counts_sql(
+    {
+        "rating_distribution": RATING_DISTRIBUTION_SQL,
+        "ratings_per_weekday": RATINGS_PER_WEEKDAY_SQL,
+        "five_star_businesses": FIVE_STAR_BUSINESSES_SQL,
+    }
+)
+
 
 def reviews_per_year(spark: SparkSession, folder: str) -> DataFrame:
     return ops.reviews_per_year(reviews_now(spark, folder, ["rev_date"]))
@@ -179,7 +187,7 @@ def orphan_review_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def first_reviews_by_id(spark: SparkSession, folder: str) -> DataFrame:
-    return ops.first_reviews_by_id(reviews_now(spark, folder))
+    return ops.first_reviews_by_id(table(spark, folder, "reviews"))
 
 
 def rating_report_job(spark: SparkSession, folder: str, database: str | None = None) -> DataFrame:

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reviewlens.operators import reviews as review_ops
 from reviewlens.operators import text as ops
-from reviewlens.plans.common import CURRENT_REVIEWS_SQL, reviews_now, table, write_result_tables
+from reviewlens.plans import reviews as review_plans
+from reviewlens.plans.common import CURRENT_REVIEWS_SQL, report_counts_sql, reviews_now, table, write_result_tables
 from reviewlens.session import ensure_checkpoint_dir
 
 TOP_WORDS_SQL = f"""WITH {CURRENT_REVIEWS_SQL}
@@ -50,6 +51,20 @@ p AS (SELECT toks[i] AS a, toks[i + 1] AS b FROM t, range(1, len(toks)) r(i) WHE
 SELECT least(a, b) AS word_a, greatest(a, b) AS word_b, count(*) AS weight FROM p GROUP BY 1, 2
 """
 
+REVIEW_REPORT_JOB_SQL = report_counts_sql(
+    {
+        "reviews_per_year": review_plans.REVIEWS_PER_YEAR_SQL,
+        "review_vote_totals": review_plans.REVIEW_VOTE_TOTALS_SQL,
+        "user_reviews_per_year": review_plans.USER_REVIEWS_PER_YEAR_SQL,
+        "top_words": TOP_WORDS_SQL,
+        "top_positive_words": TOP_POSITIVE_WORDS_SQL,
+        "top_negative_words": TOP_NEGATIVE_WORDS_SQL,
+        "review_text_sample": REVIEW_TEXT_SAMPLE_SQL,
+        "descriptive_terms": DESCRIPTIVE_TERMS_SQL,
+        "word_association_edges": WORD_ASSOCIATION_EDGES_SQL,
+    }
+)
+
 
 def _text(spark: SparkSession, folder: str, extra=()) -> DataFrame:
     return reviews_now(spark, folder, ["rev_text", *extra])

@@ -40,17 +40,20 @@ def review_feed(spark: SparkSession, landing: str, files_per_batch: int = 1) ->
 
 
 def apply_review_feed(
-    spark: SparkSession, landing: str, table: str, checkpoint: str, files_per_batch: int = 1
+    spark: SparkSession, landing: str, table: str, checkpoint: str, files_per_batch: int = 1, buckets: int = 16
 ) -> DataFrame:
     """Consume every file now in ``landing`` into the review table at ``table`` and stop.
 
     Each micro-batch upserts by review_id (latest loaded_at wins). The
     consumed position is committed in ``checkpoint`` after each batch; a
-    later call resumes after the last committed batch.
+    later call resumes after the last committed batch. ``buckets`` sets how
+    many hash partitions the stored table has; raise it for large tables.
     """
     query = (
         review_feed(spark, landing, files_per_batch)
-        .writeStream.foreachBatch(lambda batch, _id: upsert_latest(batch, table, "review_id", "loaded_at"))
+        .writeStream.foreachBatch(
+            lambda batch, _id: upsert_latest(batch, table, "review_id", "loaded_at", buckets)
+        )
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -128,7 +131,7 @@ def daily_review_totals(deltas: DataFrame) -> DataFrame:
 
 
 def run_daily_review_counts(
-    spark: SparkSession, landing: str, table: str, checkpoint: str, files_per_batch: int = 1
+    spark: SparkSession, landing: str, table: str, checkpoint: str, files_per_batch: int = 1, buckets: int = 16
 ) -> DataFrame:
     """Consume the files now in ``landing`` and return per-business daily counts and mean stars.
 
@@ -138,7 +141,7 @@ def run_daily_review_counts(
     """
     def sink(batch: DataFrame, batch_id: int) -> None:
         upsert_latest(
-            batch.withColumn("_batch", F.lit(batch_id)), table, ["rev_business_id", "review_day"], "_batch"
+            batch.withColumn("_batch", F.lit(batch_id)), table, ["rev_business_id", "review_day"], "_batch", buckets
         )
 
     query = (

@@ -50,9 +50,9 @@ def member_counts(log: DataFrame) -> DataFrame:
     )
 
 
-def _run(frame: DataFrame, table: str, checkpoint: str) -> None:
+def _run(frame: DataFrame, table: str, checkpoint: str, buckets: int) -> None:
     def sink(batch: DataFrame, batch_id: int) -> None:
-        upsert_latest(batch.withColumn("_batch", F.lit(batch_id)), table, _KEYS, "_batch")
+        upsert_latest(batch.withColumn("_batch", F.lit(batch_id)), table, _KEYS, "_batch", buckets)
 
     query = (
         frame.writeStream.outputMode("update")
@@ -65,14 +65,14 @@ def _run(frame: DataFrame, table: str, checkpoint: str) -> None:
 
 
 def run_hourly_search_counts(
-    spark: SparkSession, landing: str, folder: str, files_per_batch: int = 1
+    spark: SparkSession, landing: str, folder: str, files_per_batch: int = 1, buckets: int = 16
 ) -> DataFrame:
     """Consume the files now in ``landing``; return (hour_start, client) traffic counts.
 
     ``folder`` holds the two stored totals and their checkpoints.
     """
-    _run(request_counts(search_log(spark, landing, files_per_batch)), f"{folder}/requests", f"{folder}/requests_checkpoint")
-    _run(member_counts(search_log(spark, landing, files_per_batch)), f"{folder}/members", f"{folder}/members_checkpoint")
+    _run(request_counts(search_log(spark, landing, files_per_batch)), f"{folder}/requests", f"{folder}/requests_checkpoint", buckets)
+    _run(member_counts(search_log(spark, landing, files_per_batch)), f"{folder}/members", f"{folder}/members_checkpoint", buckets)
     return hourly_search_counts(spark, folder)
 
 

@@ -212,7 +212,7 @@ def test_approximate_statistics_within_bounds(spark):
 
 
 def test_als_laws(spark):
-    run = recommend.RecommenderRun(spark, data_dir("sf0.1")).train()
+    run = recommend.RecommenderRun(spark, data_dir("sf0.1")).train_and_audit()
     factors = run.factors
     assert factors.where(F.col("value") < 0).count() == 0
     recs = run.recommendations()
