@@ -130,3 +130,19 @@ def cuisine_rating_distribution(
         .agg(F.count(F.lit(1)).alias("rating_count"))
         .orderBy(F.col("restaurant_type").asc_nulls_first(), "stars")
     )
+
+
+def category_label_stats(business: DataFrame) -> DataFrame:
+    """Per single category label (split on commas, trimmed): businesses, mean stars, stored reviews.
+
+    The per-label view of the category reports, where 'A, B' and 'B, A' both
+    count for A and for B. Busiest labels first, ties by label.
+    """
+    labels = business.select(
+        F.explode(F.array_distinct(nonempty_items(F.col("categories")))).alias("label"), "stars", "review_count"
+    )
+    return labels.groupBy("label").agg(
+        F.count(F.lit(1)).alias("businesses"),
+        F.avg("stars").alias("avg_stars"),
+        F.sum("review_count").cast("bigint").alias("total_review_count"),
+    ).orderBy(F.col("businesses").desc(), "label")

@@ -100,3 +100,17 @@ def top_merchants_per_city(profile: DataFrame, k: int = 5) -> DataFrame:
         "city", "business_id", "name", "stars", "review_count", "checkin_count",
         F.col("rank").cast("int").alias("rank"),
     )
+
+
+def checkin_weekday_hour(events: DataFrame) -> DataFrame:
+    """Valid check-ins per (weekday, hour): the weekly traffic heatmap. Monday is day 1."""
+    valid = events.where(F.col("checkin_ts").isNotNull())
+    return (
+        valid.groupBy(
+            F.date_format("checkin_ts", "EEEE").alias("day_of_week"),
+            (F.weekday("checkin_ts") + 1).alias("day_order"),
+            F.hour("checkin_ts").alias("hour"),
+        )
+        .agg(F.count(F.lit(1)).alias("checkins"))
+        .orderBy("day_order", "hour")
+    )

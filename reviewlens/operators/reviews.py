@@ -219,3 +219,29 @@ def first_reviews_by_id(feed: DataFrame, n: int = 10000) -> DataFrame:
     bound = top_k(ids, n, [F.col("review_id").asc()]).agg(F.max("review_id")).scalar()
     head = feed.where(F.col("review_id") <= bound)
     return top_k(current_reviews(head), n, [F.col("review_id").asc()])
+
+
+def review_feed_latency(feed: DataFrame, late_days: int = 30) -> DataFrame:
+    """Delay between writing a review and its first delivery, per month of first delivery.
+
+    Takes the raw feed. A review's first delivery is its smallest loaded_at
+    and its date the rev_date of that first version. Per month: reviews
+    first delivered, how many arrived more than ``late_days`` days late, and
+    the mean and largest delay in days.
+    """
+    first = feed.groupBy("review_id").agg(
+        F.min("loaded_at").alias("first_loaded"),
+        F.min_by("rev_date", "loaded_at").alias("rev_date"),
+    )
+    delay = F.datediff(F.to_date("first_loaded"), F.to_date("rev_date"))
+    return (
+        first.select(F.trunc("first_loaded", "month").alias("load_month"), delay.alias("_delay"))
+        .groupBy("load_month")
+        .agg(
+            F.count(F.lit(1)).alias("reviews"),
+            F.sum(F.when(F.col("_delay") > late_days, 1).otherwise(0)).cast("bigint").alias("late_reviews"),
+            F.avg("_delay").alias("avg_delay_days"),
+            F.max("_delay").alias("max_delay_days"),
+        )
+        .orderBy("load_month")
+    )

@@ -69,6 +69,16 @@ FROM businesses WHERE contains(categories, 'Restaurants')
 GROUP BY 1, 2 ORDER BY 1 NULLS FIRST, 2
 """
 
+CATEGORY_LABEL_STATS_SQL = """
+WITH l AS (
+    SELECT DISTINCT business_id, stars, review_count,
+           regexp_replace(unnest(string_split(categories, ',')), '^\\s+|\\s+$', '', 'g') AS label
+    FROM businesses
+)
+SELECT label, count(*) AS businesses, avg(stars) AS avg_stars, CAST(sum(review_count) AS BIGINT) AS total_review_count
+FROM l WHERE label <> '' GROUP BY label ORDER BY businesses DESC, label
+"""
+
 BUSINESS_REPORT_JOB_SQL = report_counts_sql(
     {
         "top_merchants": TOP_MERCHANTS_SQL,
@@ -134,6 +144,10 @@ def cuisine_rating_distribution(spark: SparkSession, folder: str) -> DataFrame:
     return ops.cuisine_rating_distribution(_b(spark, folder))
 
 
+def category_label_stats(spark: SparkSession, folder: str) -> DataFrame:
+    return ops.category_label_stats(_b(spark, folder))
+
+
 def business_results(business: DataFrame) -> dict[str, DataFrame]:
     """All eleven business results with default parameters, by query name."""
     return {

@@ -67,6 +67,12 @@ SELECT * FROM (
 ) WHERE rank <= 5
 """
 
+CHECKIN_WEEKDAY_HOUR_SQL = f"""WITH {CHECKIN_ITEMS_SQL}
+SELECT dayname(checkin_ts) AS day_of_week, CAST(isodow(checkin_ts) AS INTEGER) AS day_order,
+       CAST(hour(checkin_ts) AS INTEGER) AS hour, count(*) AS checkins
+FROM events WHERE checkin_ts IS NOT NULL GROUP BY 1, 2, 3 ORDER BY 2, 3
+"""
+
 CHECKIN_REPORT_JOB_SQL = report_counts_sql(
     {
         "checkins_per_year": CHECKINS_PER_YEAR_SQL,
@@ -129,6 +135,10 @@ def top_merchants_per_city(spark: SparkSession, folder: str, database: str | Non
     return spark.table(name)
 
 
+def checkin_weekday_hour(spark: SparkSession, folder: str) -> DataFrame:
+    return ops.checkin_weekday_hour(_events(spark, folder))
+
+
 def checkin_report_job(spark: SparkSession, folder: str, database: str | None = None) -> DataFrame:
     """Write check-ins per year, hour, city and business as tables; one row per table."""
     events = _events(spark, folder).cache()

@@ -109,6 +109,20 @@ FROM businesses b LEFT JOIN per ON per.rev_business_id = b.business_id
 LEFT JOIN counts c ON c.business_id = b.business_id
 """
 
+REVIEW_FEED_LATENCY_SQL = """
+WITH f AS (
+    SELECT review_id, min(loaded_at) AS first_loaded, arg_min(rev_date, loaded_at) AS rev_date
+    FROM reviews GROUP BY 1
+), d AS (
+    SELECT CAST(date_trunc('month', first_loaded) AS DATE) AS load_month,
+           datediff('day', CAST(rev_date AS DATE), CAST(first_loaded AS DATE)) AS delay
+    FROM f
+)
+SELECT load_month, count(*) AS reviews, CAST(sum(CASE WHEN delay > 30 THEN 1 ELSE 0 END) AS BIGINT) AS late_reviews,
+       avg(delay) AS avg_delay_days, CAST(max(delay) AS INTEGER) AS max_delay_days
+FROM d GROUP BY 1 ORDER BY 1
+"""
+
 RATING_REPORT_JOB_SQL = report_counts_sql(
     {
         "rating_distribution": RATING_DISTRIBUTION_SQL,
@@ -190,6 +204,10 @@ def first_reviews_by_id(spark: SparkSession, folder: str) -> DataFrame:
     return ops.first_reviews_by_id(table(spark, folder, "reviews"))
 
 
+def review_feed_latency(spark: SparkSession, folder: str) -> DataFrame:
+    return ops.review_feed_latency(table(spark, folder, "reviews"))
+
+
 def rating_report_job(spark: SparkSession, folder: str, database: str | None = None) -> DataFrame:
     """Write star distribution, weekday pattern and five-star leaders as tables."""
     reviews = reviews_now(spark, folder, ["rev_business_id", "rev_stars", "rev_date"]).cache()
