@@ -5,6 +5,10 @@ every key. The table is partitioned by a hash bucket of the key; a batch
 rewrites only the buckets it touches (dynamic partition overwrite), and
 re-applying a batch leaves the table unchanged, so a replayed batch after a
 failure is harmless.
+
+``append_changes`` is the cheaper sink for streaming aggregates: every batch
+writes only the rows it updated, into its own partition, and readers take
+the latest row per key.
 """
 
 from __future__ import annotations
@@ -90,21 +94,44 @@ def upsert_latest(
     """
     spark = batch.sparkSession
     ensure_checkpoint_dir(spark)
-    incoming = latest_per_key(batch, key, version).withColumn("_bucket", bucket_column(key, buckets))
-    if _exists(spark, path):
-        touched = incoming.select("_bucket").distinct()
-        stored = spark.read.parquet(path).join(F.broadcast(touched), "_bucket", "left_semi")
-        merged = latest_per_key(stored.unionByName(incoming), key, version)
-    else:
-        merged = incoming
-    merged = merged.checkpoint(eager=True)
+    incoming = latest_per_key(batch, key, version).withColumn("_bucket", bucket_column(key, buckets)).persist()
+    try:
+        if _exists(spark, path):
+            # At most ``buckets`` rows: a fixed bound, so the broadcast is safe.
+            touched = incoming.select("_bucket").distinct()
+            stored = spark.read.parquet(path).join(F.broadcast(touched), "_bucket", "left_semi")
+            merged = latest_per_key(stored.unionByName(incoming), key, version).checkpoint(eager=True)
+        else:
+            merged = incoming
+        (
+            merged.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("_bucket")
+            .parquet(path)
+        )
+    finally:
+        incoming.unpersist()
+
+
+def read_upserted(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.parquet(path).drop("_bucket")
+
+
+def append_changes(batch: DataFrame, path: str, batch_id: int) -> None:
+    """Record the rows a streaming batch updated, under its batch id.
+
+    Each batch owns one partition; a replayed batch overwrites its own
+    partition with the same rows, so the log never holds a batch twice.
+    """
     (
-        merged.write.mode("overwrite")
+        batch.withColumn("_batch", F.lit(batch_id).cast("long"))
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("_bucket")
+        .partitionBy("_batch")
         .parquet(path)
     )
 
 
-def read_upserted(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).drop("_bucket")
+def read_changes(spark: SparkSession, path: str, key: str | list[str]) -> DataFrame:
+    """The current value of every key in a change log: its row from the latest batch."""
+    return latest_per_key(spark.read.parquet(path), key, "_batch").drop("_batch")

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from reviewlens.sources.stores import read_upserted, upsert_latest
+from reviewlens.sources.stores import append_changes, read_changes, read_upserted, upsert_latest
 from reviewlens.sources.tables import REVIEWS
 
 # The Pandas functions below run in Python workers; shipping them by value
@@ -131,18 +131,15 @@ def daily_review_totals(deltas: DataFrame) -> DataFrame:
 
 
 def run_daily_review_counts(
-    spark: SparkSession, landing: str, table: str, checkpoint: str, files_per_batch: int = 1, buckets: int = 16
+    spark: SparkSession, landing: str, table: str, checkpoint: str, files_per_batch: int = 1
 ) -> DataFrame:
     """Consume the files now in ``landing`` and return per-business daily counts and mean stars.
 
-    Updated totals of each batch are upserted into ``table`` keyed by
-    (business, day) with the batch id as version, so a replayed batch writes
-    the same rows again.
+    The totals each batch updated are appended to the change log ``table``
+    under the batch id; a replayed batch rewrites its own entry.
     """
     def sink(batch: DataFrame, batch_id: int) -> None:
-        upsert_latest(
-            batch.withColumn("_batch", F.lit(batch_id)), table, ["rev_business_id", "review_day"], "_batch", buckets
-        )
+        append_changes(batch, table, batch_id)
 
     query = (
         daily_review_totals(daily_review_deltas(review_feed(spark, landing, files_per_batch)))
@@ -157,7 +154,7 @@ def run_daily_review_counts(
 
 
 def daily_counts_table(spark: SparkSession, table: str) -> DataFrame:
-    totals = read_upserted(spark, table)
+    totals = read_changes(spark, table, ["rev_business_id", "review_day"])
     return totals.where(F.col("reviews") > 0).select(
         "rev_business_id",
         F.to_date("review_day").alias("review_day"),

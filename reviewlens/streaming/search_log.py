@@ -4,8 +4,8 @@ Retried requests are identical rows sharing a request_id and are counted
 once: a streaming deduplication on request_id (state kept in the checkpoint)
 feeds the request and located-request counts. Distinct signed-in members
 per (hour, client) come from a second deduplication on (hour, client,
-user_id). Both are JVM-side stateful operators; the two running totals are
-upserted into stored tables and joined when read. Rows that arrive out of
+user_id). Both are JVM-side stateful operators; each batch appends the
+totals it updated to a change log, and the latest totals are joined when read. Rows that arrive out of
 order still update their own hour.
 """
 
@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.sources.stores import read_upserted, upsert_latest
+from reviewlens.sources.stores import append_changes, read_changes
 from reviewlens.sources.tables import SEARCH_REQUESTS
 
 _KEYS = ["hour_start", "client"]
@@ -50,9 +50,9 @@ def member_counts(log: DataFrame) -> DataFrame:
     )
 
 
-def _run(frame: DataFrame, table: str, checkpoint: str, buckets: int) -> None:
+def _run(frame: DataFrame, table: str, checkpoint: str) -> None:
     def sink(batch: DataFrame, batch_id: int) -> None:
-        upsert_latest(batch.withColumn("_batch", F.lit(batch_id)), table, _KEYS, "_batch", buckets)
+        append_changes(batch, table, batch_id)
 
     query = (
         frame.writeStream.outputMode("update")
@@ -65,20 +65,20 @@ def _run(frame: DataFrame, table: str, checkpoint: str, buckets: int) -> None:
 
 
 def run_hourly_search_counts(
-    spark: SparkSession, landing: str, folder: str, files_per_batch: int = 1, buckets: int = 16
+    spark: SparkSession, landing: str, folder: str, files_per_batch: int = 1
 ) -> DataFrame:
     """Consume the files now in ``landing``; return (hour_start, client) traffic counts.
 
     ``folder`` holds the two stored totals and their checkpoints.
     """
-    _run(request_counts(search_log(spark, landing, files_per_batch)), f"{folder}/requests", f"{folder}/requests_checkpoint", buckets)
-    _run(member_counts(search_log(spark, landing, files_per_batch)), f"{folder}/members", f"{folder}/members_checkpoint", buckets)
+    _run(request_counts(search_log(spark, landing, files_per_batch)), f"{folder}/requests", f"{folder}/requests_checkpoint")
+    _run(member_counts(search_log(spark, landing, files_per_batch)), f"{folder}/members", f"{folder}/members_checkpoint")
     return hourly_search_counts(spark, folder)
 
 
 def hourly_search_counts(spark: SparkSession, folder: str) -> DataFrame:
-    requests = read_upserted(spark, f"{folder}/requests").drop("_batch")
-    members = read_upserted(spark, f"{folder}/members").drop("_batch")
+    requests = read_changes(spark, f"{folder}/requests", _KEYS)
+    members = read_changes(spark, f"{folder}/members", _KEYS)
     return requests.join(members, _KEYS, "left").select(
         *_KEYS,
         F.col("requests").cast("bigint"),
