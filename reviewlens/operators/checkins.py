@@ -33,11 +33,20 @@ def checkin_events(checkin: DataFrame) -> DataFrame:
 
 
 def checkin_counts(checkin: DataFrame) -> DataFrame:
-    """Per business with a checkins row: the number of items over its distinct rows."""
-    return (
-        distinct_checkin_rows(checkin)
-        .groupBy("business_id")
-        .agg(F.coalesce(F.sum(packed_item_count(F.col("checkin_dates"))), F.lit(0)).cast("bigint").alias("checkin_count"))
+    """Per business with a checkins row: the number of items over its distinct rows.
+
+    Repeated rows are recognised by a SHA-256 digest of the packed string,
+    so the deduplication shuffle moves a digest and an item count per row
+    instead of strings that can hold a busy business's whole history.
+    """
+    rows = checkin.select(
+        "business_id",
+        F.sha2(F.col("checkin_dates"), 256).alias("_digest"),
+        F.length("checkin_dates").alias("_chars"),
+        packed_item_count(F.col("checkin_dates")).alias("_items"),
+    ).dropDuplicates(["business_id", "_digest", "_chars"])
+    return rows.groupBy("business_id").agg(
+        F.coalesce(F.sum("_items"), F.lit(0)).cast("bigint").alias("checkin_count")
     )
 
 

@@ -38,40 +38,51 @@ def interactions(reviews: DataFrame, business: DataFrame) -> DataFrame:
     )
 
 
-def dense_index(values: DataFrame, column: str) -> DataFrame:
-    """Number the distinct non-NULL values of ``column`` 0..n-1 in ascending order.
-
-    The ids are range-partitioned and sorted; every row gets its partition
-    and position from ``monotonically_increasing_id``; the sorted result is
-    checkpointed so that partition boundaries cannot change between the two
-    uses below. Partition sizes (one row per partition) give the offsets.
-    Nothing is gathered into one task and no id passes through the driver.
+def dense_index_by(values: DataFrame, side: str, column: str) -> DataFrame:
+    """Number the distinct non-NULL ``column`` values 0..n-1 in ascending order, separately per ``side``.
+
+    The (side, id) pairs are range-partitioned and sorted once; every row gets
+    its partition and position from ``monotonically_increasing_id``; the
+    sorted result is checkpointed so partition boundaries cannot change
+    between the two uses below. Per (partition, side) sizes - a table with at
+    most partitions x sides rows - give every run of ids its offset. Nothing
+    is gathered into one task and no id passes through the driver.
     """
     ensure_checkpoint_dir(values.sparkSession)
     tagged = (
-        values.select(F.col(column).alias("id"))
+        values.select(F.col(side).alias("side"), F.col(column).alias("id"))
         .where(F.col("id").isNotNull())
         .distinct()
-        .orderBy("id")
+        .orderBy("side", "id")
         .withColumn("_mid", F.monotonically_increasing_id())
         .checkpoint(eager=True)
+        .withColumn("_part", F.shiftright("_mid", _LOCAL_BITS))
+        .withColumn("_local", F.col("_mid").bitwiseAND((1 << _LOCAL_BITS) - 1))
+    )
+    runs = tagged.groupBy("side", "_part").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_local").alias("_first")
+    )
+    before = Window.partitionBy("side").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = runs.select(
+        "side", "_part", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
     )
-    part = F.shiftright("_mid", _LOCAL_BITS)
-    local = F.col("_mid").bitwiseAND((1 << _LOCAL_BITS) - 1)
-    sizes = tagged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    # offsets has one row per partition of ``tagged``: a size bound, so broadcast is safe.
-    return tagged.withColumn("_part", part).join(F.broadcast(offsets), "_part").select(
-        "id", (F.col("_offset") + local).cast("int").alias("index")
+    # offsets has at most (partitions x sides) rows: a size bound, so broadcast is safe.
+    return tagged.join(F.broadcast(offsets), ["side", "_part"]).select(
+        "side", "id", (F.col("_offset") + F.col("_local") - F.col("_first")).cast("int").alias("index")
     )
 
 
+def dense_index(values: DataFrame, column: str) -> DataFrame:
+    """Number the distinct non-NULL values of ``column`` 0..n-1 in ascending order: (id, index)."""
+    return dense_index_by(values.withColumn("_side", F.lit("")), "_side", column).select("id", "index")
+
+
 def id_index(inter: DataFrame) -> DataFrame:
-    """Dense indexes of member ids and business ids: (side, id, index)."""
-    users = dense_index(inter, "user_id").select(F.lit("user").alias("side"), "id", "index")
-    items = dense_index(inter, "business_id").select(F.lit("business").alias("side"), "id", "index")
-    return users.unionByName(items)
+    """Dense indexes of member ids and business ids: (side, id, index), both sides in one pass."""
+    sides = inter.select(F.lit("user").alias("_side"), F.col("user_id").alias("_id")).unionByName(
+        inter.select(F.lit("business").alias("_side"), F.col("business_id").alias("_id"))
+    )
+    return dense_index_by(sides, "_side", "_id")
 
 
 def side_map(index: DataFrame, side: str, id_col: str, index_col: str) -> DataFrame:
