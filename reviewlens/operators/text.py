@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.functions.hashing import unit_hash
@@ -24,24 +24,37 @@ def _word_counts(tokens: DataFrame) -> DataFrame:
     return tokens.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
 
-def _ranked_words(tokens: DataFrame, k: int) -> DataFrame:
+def _ranked_words(tokens: DataFrame, k: int, stop_words: Sequence[str] | None = None) -> DataFrame:
+    if stop_words:
+        tokens = tokens.where(~F.col("word").isin(list(stop_words)))
     return top_k(_word_counts(tokens), k, [F.col("count").desc(), F.col("word").asc()])
 
 
-def top_words(reviews: DataFrame, k: int = 20) -> DataFrame:
-    """Most frequent tokens split on single spaces, case and punctuation kept."""
-    return _ranked_words(reviews.select(F.explode(space_tokens(F.col("rev_text"))).alias("word")), k)
+def top_words(
+    reviews: DataFrame, k: int = 20, stop_words: Sequence[str] | None = None, tokenizer=space_tokens
+) -> DataFrame:
+    """Most frequent tokens; by default split on single spaces with case and punctuation kept.
+
+    ``tokenizer`` maps the text column to an array of tokens (see
+    ``functions.text``); ``stop_words`` are left out of the counts.
+    """
+    tokens = reviews.select(F.explode(tokenizer(F.col("rev_text"))).alias("word"))
+    return _ranked_words(tokens, k, stop_words)
 
 
-def top_positive_words(reviews: DataFrame, k: int = 10, threshold: int = 3) -> DataFrame:
+def top_positive_words(
+    reviews: DataFrame, k: int = 10, threshold: int = 3, stop_words: Sequence[str] | None = None
+) -> DataFrame:
     """``top_words`` over reviews with more than ``threshold`` stars."""
-    return top_words(reviews.where(F.col("rev_stars") > threshold), k)
+    return top_words(reviews.where(F.col("rev_stars") > threshold), k, stop_words)
 
 
-def top_negative_words(reviews: DataFrame, k: int = 10, threshold: int = 3) -> DataFrame:
+def top_negative_words(
+    reviews: DataFrame, k: int = 10, threshold: int = 3, stop_words: Sequence[str] | None = None
+) -> DataFrame:
     """Lower-cased white-space tokens of reviews with at most ``threshold`` stars."""
     neg = reviews.where(F.col("rev_stars") <= threshold)
-    return _ranked_words(neg.select(F.explode(whitespace_tokens(F.col("rev_text"))).alias("word")), k)
+    return top_words(neg, k, stop_words, whitespace_tokens)
 
 
 def review_text_sample(
@@ -69,10 +82,8 @@ def descriptive_terms(
     words = lexicon.where(F.col("tag").isin(list(tags))).select("word")
     kept = counts.join(words, "word", "left_semi")
     top = top_k(kept, k, [F.col("count").desc(), F.col("word").asc()])
-    return top.select(
-        "word", "count",
-        (F.col("count") / F.max("count").over(Window.partitionBy())).alias("weight"),
-    )
+    largest = top.agg(F.max("count")).scalar()
+    return top.select("word", "count", (F.col("count") / largest).alias("weight"))
 
 
 def word_association_edges(reviews: DataFrame, min_weight: int = 1) -> DataFrame:

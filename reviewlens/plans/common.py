@@ -8,7 +8,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reviewlens.operators import recommend as rec_ops
+from reviewlens.operators import social as social_ops
 from reviewlens.operators.feed import current_reviews
+from reviewlens.session import ensure_checkpoint_dir
 from reviewlens.sources.tables import read_table
 
 # Portable SQL for the current version of every review; reused by the SQL
@@ -38,6 +41,16 @@ def reviews_now(spark: SparkSession, folder: str, columns=None) -> DataFrame:
     return current_reviews(read_table(spark, folder, "reviews"), columns)
 
 
+def member_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean rating per (member, known business), checkpointed: similarity jobs read it several times."""
+    ensure_checkpoint_dir(spark)
+    inter = rec_ops.interactions(
+        reviews_now(spark, folder, ["review_id", "rev_user_id", "rev_business_id", "rev_stars"]),
+        read_table(spark, folder, "businesses"),
+    )
+    return social_ops.member_ratings(inter).checkpoint(eager=True)
+
+
 def result_table_name(database: str | None, name: str) -> str:
     return f"{database}.{name}" if database else name
 

@@ -29,14 +29,18 @@ def catalog_store(df: DataFrame, name: str, partition_by: list[str] | None = Non
 
 
 def store_partitioned(df: DataFrame, path: str, partition_by: list[str]) -> DataFrame:
-    """Write ``df`` under ``path`` partitioned by ``partition_by``, replacing only the partitions present."""
+    """Write ``df`` under ``path`` partitioned by ``partition_by``, replacing only the partitions present.
+
+    The table is read back with the written schema, so no file footers are
+    opened to infer it.
+    """
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)
     )
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def jdbc_store(

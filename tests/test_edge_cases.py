@@ -215,3 +215,22 @@ def test_explanation_prompt_fills_unknown(spark):
     assert len(rows) == 1
     p = rows[0]["prompt"]
     assert "u1" in p and "Café" in p and "Bars" in p and "unknown" in p and "{'x': 'y'}" in p
+
+
+def test_stop_words_and_tokenizer_options(spark):
+    from reviewlens.functions.text import letter_tokens
+
+    r = _reviews(spark, [{"rev_text": "The food, the view!", "rev_stars": 5}])
+    words = {row["word"]: row["count"] for row in text.top_words(r, stop_words=["the"], tokenizer=letter_tokens).collect()}
+    assert words == {"food": 1, "view": 1}
+
+
+def test_scans_and_views(spark):
+    from reviewlens.sources.tables import bounded_scan, catalog_scan, sql_over_views
+
+    df = spark.createDataFrame([(3,), (1,), (2,)], "k int")
+    assert [r[0] for r in bounded_scan(df, "k", 2).collect()] == [1, 2]
+    got = sql_over_views(spark, {"numbers": df}, "SELECT sum(k) AS s FROM numbers").first()[0]
+    assert got == 6
+    df.write.mode("overwrite").saveAsTable("scan_check")
+    assert catalog_scan(spark, "scan_check").count() == 3
