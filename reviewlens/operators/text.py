@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlens.functions.hashing import unit_hash
@@ -82,8 +82,11 @@ def descriptive_terms(
     words = lexicon.where(F.col("tag").isin(list(tags))).select("word")
     kept = counts.join(words, "word", "left_semi")
     top = top_k(kept, k, [F.col("count").desc(), F.col("word").asc()])
-    largest = top.agg(F.max("count")).scalar()
-    return top.select("word", "count", (F.col("count") / largest).alias("weight"))
+    # ``top`` holds at most k rows in one partition already, so a window over
+    # all of it costs nothing and avoids evaluating the counts a second time.
+    return top.select(
+        "word", "count", (F.col("count") / F.max("count").over(Window.partitionBy())).alias("weight")
+    )
 
 
 def word_association_edges(reviews: DataFrame, min_weight: int = 1) -> DataFrame:
