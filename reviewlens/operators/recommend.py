@@ -229,15 +229,26 @@ def keyword_recommendations(reviews: DataFrame, business: DataFrame, terms: int
     reviewed. Terms of weight 0 change neither dot products nor norms and
     are left out of the term join, which is chunked against popular terms.
     """
+    ensure_checkpoint_dir(reviews.sparkSession)
     known = reviews.join(
         business.select(F.col("business_id").alias("rev_business_id")), "rev_business_id", "left_semi"
     )
-    tokens = known.select(
-        "rev_user_id", "rev_business_id", "rev_stars",
-        F.explode(letter_tokens(F.col("rev_text"))).alias("term"),
+    # The text is tokenised and counted once; every later step reads this
+    # table. Reviews without tokens keep one row with a NULL term, so the
+    # reviewed businesses and (member, business) pairs are all present.
+    counted = (
+        known.select(
+            "rev_user_id", "rev_business_id",
+            (F.col("rev_stars") >= 4).alias("_positive"),
+            F.explode_outer(letter_tokens(F.col("rev_text"))).alias("term"),
+        )
+        .groupBy("rev_user_id", "rev_business_id", "_positive", "term")
+        .agg(F.count("term").alias("_n"))
+        .checkpoint(eager=True)
     )
-    n_docs = known.agg(F.count_distinct("rev_business_id")).scalar()
-    doc_tf = tokens.groupBy("rev_business_id", "term").agg(F.count(F.lit(1)).alias("_tf"))
+    n_docs = counted.agg(F.count_distinct("rev_business_id")).scalar()
+    term_rows = counted.where(F.col("term").isNotNull())
+    doc_tf = term_rows.groupBy("rev_business_id", "term").agg(F.sum("_n").alias("_tf"))
     idf = doc_tf.groupBy("term").agg(F.log(n_docs / F.count(F.lit(1))).alias("_idf"))
 
     def kept(tf: DataFrame, owner: str) -> DataFrame:
@@ -247,9 +258,9 @@ def keyword_recommendations(reviews: DataFrame, business: DataFrame, terms: int
 
     b_vec = kept(doc_tf, "rev_business_id").withColumnRenamed("rev_business_id", "business_id")
     u_tf = (
-        tokens.where(F.col("rev_stars") >= 4)
+        term_rows.where(F.col("_positive"))
         .groupBy(F.col("rev_user_id").alias("user_id"), "term")
-        .agg(F.count(F.lit(1)).alias("_tf"))
+        .agg(F.sum("_n").alias("_tf"))
     )
     u_vec = kept(u_tf, "user_id")
     b_norm = b_vec.groupBy("business_id").agg(F.sqrt(F.sum(F.col("w") ** 2)).alias("_nb"))
@@ -259,7 +270,9 @@ def keyword_recommendations(reviews: DataFrame, business: DataFrame, terms: int
         "term", "user_id", "business_id",
     )
     dots = pairs.groupBy("user_id", "business_id").agg(F.sum(F.col("_wu") * F.col("_wb")).alias("_dot"))
-    reviewed = known.select(F.col("rev_user_id").alias("user_id"), F.col("rev_business_id").alias("business_id"))
+    reviewed = counted.select(
+        F.col("rev_user_id").alias("user_id"), F.col("rev_business_id").alias("business_id")
+    ).distinct()
     scored = (
         dots.join(u_norm, "user_id").join(b_norm, "business_id")
         .select("user_id", "business_id", (F.col("_dot") / (F.col("_nu") * F.col("_nb"))).alias("score"))
