@@ -82,30 +82,44 @@ _COUNTED = T.StructType(
 )
 
 
+_DELTA_COLUMNS = [f.name for f in _DELTAS.fields]
+
+
 def _contribution(business, day, sign: int, stars) -> tuple:
-    has = stars is not None and not pd.isna(stars)
-    return (business, day, sign, sign * (int(stars) if has else 0), sign * (1 if has else 0))
+    if stars is None:
+        return (business, day, sign, 0, 0)
+    return (business, day, sign, sign * stars, sign)
 
 
 def _retract_and_count(
     key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
+    """Per review_id: emit (old contribution, -1) and (new contribution, +1) when a newer version arrives.
+
+    Groups hold a handful of rows, so the rows are read as plain arrays
+    rather than through pandas indexing.
+    """
     latest = None
     for pdf in batches:
-        row = pdf.loc[pdf["loaded_at"].idxmax()]
-        if latest is None or row["loaded_at"] > latest["loaded_at"]:
-            latest = row
+        loaded = pdf["loaded_at"].to_numpy()
+        i = max(range(len(loaded)), key=loaded.__getitem__)
+        if latest is None or loaded[i] > latest[0]:
+            stars = pdf["rev_stars"].to_numpy()[i]
+            latest = (
+                loaded[i],
+                pdf["rev_business_id"].to_numpy()[i],
+                pdf["review_day"].to_numpy()[i],
+                None if pd.isna(stars) else int(stars),
+            )
     out = []
     if state.exists:
         seen_at, business, day, stars = state.get
-        if latest["loaded_at"] <= seen_at:
+        if latest[0] <= seen_at:
             return
         out.append(_contribution(business, day, -1, stars))
-    stars = latest["rev_stars"]
-    stars = None if pd.isna(stars) else int(stars)
-    out.append(_contribution(latest["rev_business_id"], latest["review_day"], 1, stars))
-    state.update((latest["loaded_at"], latest["rev_business_id"], latest["review_day"], stars))
-    yield pd.DataFrame(out, columns=[f.name for f in _DELTAS.fields])
+    out.append(_contribution(latest[1], latest[2], 1, latest[3]))
+    state.update(latest)
+    yield pd.DataFrame.from_records(out, columns=_DELTA_COLUMNS)
 
 
 def daily_review_deltas(feed: DataFrame) -> DataFrame:
