@@ -20,12 +20,19 @@ from reviewlens.sources.tables import SEARCH_REQUESTS
 _KEYS = ["hour_start", "client"]
 
 
+def hour_start(ts):
+    """The zone-free timestamp truncated to its hour, built from its parts (no session time zone)."""
+    return F.make_timestamp_ntz(
+        F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0)
+    )
+
+
 def search_log(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
     return (
         spark.readStream.schema(SEARCH_REQUESTS)
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(landing)
-        .withColumn("hour_start", F.date_trunc("hour", "requested_at"))
+        .withColumn("hour_start", hour_start(F.col("requested_at")))
     )
 
 
