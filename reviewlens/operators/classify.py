@@ -1,7 +1,7 @@
 """Star rating from review text: a reproducible train/hold-out split and a text classifier.
 
 The model is a Spark ML pipeline (letter-run tokens, hashed term counts,
-IDF weighting, multinomial logistic regression), so fitting and scoring are
+IDF weighting, L1-regularised multinomial logistic regression), so fitting and scoring are
 distributed like any other job.
 """
 
@@ -26,14 +26,20 @@ def labelled_reviews(reviews: DataFrame, seed: int = 42, train: float = 0.8) ->
     )
 
 
-def star_pipeline(features: int = 1 << 14, iterations: int = 30, reg: float = 0.05) -> Pipeline:
-    """Letter-run tokens -> hashed term counts -> IDF -> multinomial logistic regression."""
+def star_pipeline(
+    features: int = 1 << 14, iterations: int = 50, reg: float = 0.01, l1_share: float = 1.0
+) -> Pipeline:
+    """Letter-run tokens -> hashed term counts -> IDF -> multinomial logistic regression.
+
+    The default penalty is pure L1: most words in reviews say nothing about
+    the rating, and the sparse model keeps the ones that do.
+    """
     tokens = RegexTokenizer(inputCol="rev_text", outputCol="_tokens", pattern=r"\p{L}+", gaps=False, toLowercase=True)
     tf = HashingTF(inputCol="_tokens", outputCol="_tf", numFeatures=features)
     idf = IDF(inputCol="_tf", outputCol="features", minDocFreq=2)
     model = LogisticRegression(
         featuresCol="features", labelCol="label", maxIter=iterations, regParam=reg,
-        elasticNetParam=0.0, family="multinomial",
+        elasticNetParam=l1_share, family="multinomial",
     )
     return Pipeline(stages=[tokens, tf, idf, model])
 

@@ -224,8 +224,9 @@ def test_als_laws(spark):
     assert m["pairs"] >= 300 and m["rmse"] < m["baseline_rmse"]
 
 
-def test_star_classifier_beats_majority(spark):
-    path = data_dir("sf0.1")
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1"])
+def test_star_classifier_beats_majority(spark, folder):
+    path = data_dir(folder)
     preds = quality.review_star_classifier(spark, path)
     cur = reviews_now(spark, path, ["review_id", "rev_stars"])
     scored = preds.join(cur, "review_id")
