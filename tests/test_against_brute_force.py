@@ -211,8 +211,9 @@ def test_approximate_statistics_within_bounds(spark):
     cur.unpersist()
 
 
-def test_als_laws(spark):
-    run = recommend.RecommenderRun(spark, data_dir("sf0.1")).train_and_audit()
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1"])
+def test_als_laws(spark, folder):
+    run = recommend.RecommenderRun(spark, data_dir(folder)).train_and_audit()
     factors = run.factors
     assert factors.where(F.col("value") < 0).count() == 0
     recs = run.recommendations()
