@@ -19,6 +19,13 @@ from pyspark.sql import functions as F
 from reviewlens.session import ensure_checkpoint_dir
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    return fs.exists(hpath)
+
+
 def catalog_store(df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
     """Replace catalog table ``name`` with ``df`` (optionally partitioned) and read it back."""
     writer = df.write.mode("overwrite")
@@ -31,15 +38,16 @@ def catalog_store(df: DataFrame, name: str, partition_by: list[str] | None = Non
 def store_partitioned(df: DataFrame, path: str, partition_by: list[str]) -> DataFrame:
     """Write ``df`` under ``path`` partitioned by ``partition_by``, replacing only the partitions present.
 
-    The table is read back with the written schema, so no file footers are
-    opened to infer it.
+    A table that does not exist yet is written directly; an existing one is
+    rewritten partition by partition (dynamic overwrite), which stages the
+    new partitions first. The table is read back with the written schema, so
+    no file footers are opened to infer it.
     """
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .parquet(path)
-    )
+    writer = df.write.partitionBy(*partition_by)
+    if _exists(df.sparkSession, path):
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+    else:
+        writer.mode("errorifexists").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -80,13 +88,6 @@ def latest_per_key(df: DataFrame, key: str | list[str], version: str) -> DataFra
     return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def upsert_latest(
     batch: DataFrame, path: str, key: str | list[str], version: str, buckets: int = 64
 ) -> None:

@@ -110,3 +110,15 @@ def test_hourly_search_counts_drop_retries(spark):
         ("2022-03-01 11:00:00", "ios"): (1, 1, 0),
         ("2022-03-01 10:00:00", "web"): (1, 1, 0),
     }
+
+
+def test_partitioned_store_replaces_only_loaded_days(spark):
+    from reviewlens.sources.stores import store_partitioned
+
+    root = _scratch()
+    first = spark.createDataFrame([(1, "a", "d1"), (2, "b", "d2")], "id int, v string, day string")
+    store_partitioned(first, f"{root}/t", ["day"])
+    second = spark.createDataFrame([(3, "c", "d2")], "id int, v string, day string")
+    again = store_partitioned(second, f"{root}/t", ["day"])
+    assert sorted((r["id"], r["day"]) for r in again.collect()) == [(1, "d1"), (3, "d2")]
+    assert sorted((r["id"], r["day"]) for r in store_partitioned(second, f"{root}/t", ["day"]).collect()) == [(1, "d1"), (3, "d2")]
