@@ -5,7 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewlens.operators import approx, classify
-from reviewlens.plans.common import reviews_now
+from reviewlens.plans.common import CURRENT_REVIEWS_SQL, reviews_now
+
+FREQUENT_WORDS_APPROX_SQL = f"""WITH {CURRENT_REVIEWS_SQL},
+t AS (SELECT unnest(regexp_split_to_array(lower(rev_text), '\\s+')) AS word FROM current_reviews
+      WHERE rev_text IS NOT NULL),
+c AS (SELECT word, count(*) AS approx_count FROM t WHERE word <> '' GROUP BY 1)
+SELECT word, approx_count FROM c WHERE approx_count >= 0.005 * (SELECT sum(approx_count) FROM c)
+"""
 
 
 def distinct_reviewers_approx(spark: SparkSession, folder: str) -> DataFrame:

@@ -49,6 +49,26 @@ SELECT request_id, business_id, distance_km, CAST(rank AS INTEGER) AS rank FROM
 ) WHERE rank <= 5
 """
 
+EMBEDDING_SEARCH_SQL = """
+WITH q0 AS (
+    SELECT DISTINCT ON (request_id) request_id, CAST(query_embedding AS DOUBLE[]) AS v
+    FROM search_requests WHERE query_embedding IS NOT NULL
+), b0 AS (
+    SELECT business_id, CAST(embedding AS DOUBLE[]) AS v FROM business_embeddings WHERE embedding IS NOT NULL
+), q AS (
+    SELECT request_id, v, sqrt(list_sum(list_transform(v, lambda x: x * x))) AS norm FROM q0
+), b AS (
+    SELECT business_id, v, sqrt(list_sum(list_transform(v, lambda x: x * x))) AS norm FROM b0
+), s AS (
+    SELECT q.request_id, b.business_id,
+           list_sum(list_transform(list_zip(q.v, b.v), lambda p: p[1] * p[2])) / (q.norm * b.norm) AS similarity
+    FROM q, b WHERE q.norm > 0 AND b.norm > 0
+)
+SELECT request_id, business_id, similarity, CAST(rank AS INTEGER) AS rank FROM (
+    SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY round(similarity, 6) DESC, business_id) AS rank FROM s
+) WHERE rank <= 5
+"""
+
 
 def nearby_businesses(spark: SparkSession, folder: str) -> DataFrame:
     return ops.nearby_businesses(table(spark, folder, "search_requests"), table(spark, folder, "businesses"))
