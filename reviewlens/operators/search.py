@@ -58,18 +58,8 @@ def _unit_vector(lat: str, lon: str):
     return F.cos(p) * F.cos(l), F.cos(p) * F.sin(l), F.sin(p)
 
 
-def nearby_businesses(
-    requests: DataFrame, business: DataFrame, k: int = 5, default_radius_km: float = DEFAULT_RADIUS_KM
-) -> DataFrame:
-    """The k nearest businesses within each located request's radius.
-
-    Points are placed on 3-D unit vectors, which has no poles or date line to
-    special-case. Each business is listed in one cell per grid level; a
-    request picks the finest level whose cells are at least as wide as its
-    search radius (as a chord) and is matched against the 3x3x3 cells around
-    it, an equi-join that finds every business within the radius. The exact
-    haversine distance then filters and ranks the candidates.
-    """
+def _business_cells(business: DataFrame) -> DataFrame:
+    """Every valid business once per grid level, with its cell at that level."""
     bx, by, bz = _unit_vector("latitude", "longitude")
     levels = F.explode(F.sequence(F.lit(0), F.lit(GRID_LEVELS - 1))).alias("level")
     b = business.where(_valid_point()).select(
@@ -78,53 +68,92 @@ def nearby_businesses(
         bx.alias("_x"), by.alias("_y"), bz.alias("_z"), levels,
     )
     edge = F.lit(FINEST_CELL_KM / EARTH_RADIUS_KM) * F.pow(F.lit(2.0), F.col("level"))
-    b_cells = b.select(
+    return b.select(
         "business_id", "b_lat", "b_lon", "level",
         F.floor(F.col("_x") / edge).alias("cx"),
         F.floor(F.col("_y") / edge).alias("cy"),
         F.floor(F.col("_z") / edge).alias("cz"),
     )
 
-    rx, ry, rz = _unit_vector("latitude", "longitude")
-    radius = F.coalesce(F.col("radius_km"), F.lit(default_radius_km))
-    r = distinct_requests(requests).where(_valid_point()).select(
-        "request_id",
-        F.col("latitude").alias("r_lat"), F.col("longitude").alias("r_lon"),
-        radius.alias("radius"),
-        rx.alias("_x"), ry.alias("_y"), rz.alias("_z"),
-    )
-    # Chord length of the radius, with a small margin against rounding; radii
-    # beyond half the circumference reach the whole sphere.
+
+def _within(requests: DataFrame, cells: DataFrame, reach: str) -> DataFrame:
+    """(request_id, business_id, distance_km) for every business within ``reach`` km of a request.
+
+    ``requests`` has request_id, r_lat, r_lon, _x, _y, _z and the ``reach``
+    column. A request uses the finest level whose cells are at least as wide
+    as its reach (as a chord) and is joined with the 3x3x3 cells around it.
+    """
     half_turn = math.pi * EARTH_RADIUS_KM
-    chord = F.when(
-        F.col("radius") >= half_turn, F.lit(2.0)
-    ).otherwise(2 * F.sin(F.greatest(F.col("radius"), F.lit(0.0)) / (2 * EARTH_RADIUS_KM))) * 1.000001 + 1e-12
+    # Chord length of the reach, with a small margin against rounding; a
+    # reach beyond half the circumference covers the whole sphere.
+    chord = F.when(F.col(reach) >= half_turn, F.lit(2.0)).otherwise(
+        2 * F.sin(F.greatest(F.col(reach), F.lit(0.0)) / (2 * EARTH_RADIUS_KM))
+    ) * 1.000001 + 1e-12
     level = F.least(
         F.lit(GRID_LEVELS - 1),
         F.greatest(F.lit(0), F.ceil(F.log2(chord / F.lit(FINEST_CELL_KM / EARTH_RADIUS_KM)))),
     ).cast("int")
-    r = r.withColumn("level", level)
-    edge_r = F.lit(FINEST_CELL_KM / EARTH_RADIUS_KM) * F.pow(F.lit(2.0), F.col("level"))
+    edge = F.lit(FINEST_CELL_KM / EARTH_RADIUS_KM) * F.pow(F.lit(2.0), F.col("level"))
     around = F.array(F.lit(-1), F.lit(0), F.lit(1))
-    r_cells = (
-        r.withColumn("_dx", F.explode(around))
+    probes = (
+        requests.withColumn("level", level)
+        .withColumn("_dx", F.explode(around))
         .withColumn("_dy", F.explode(around))
         .withColumn("_dz", F.explode(around))
         .select(
-            "request_id", "r_lat", "r_lon", "radius", "level",
-            (F.floor(F.col("_x") / edge_r) + F.col("_dx")).alias("cx"),
-            (F.floor(F.col("_y") / edge_r) + F.col("_dy")).alias("cy"),
-            (F.floor(F.col("_z") / edge_r) + F.col("_dz")).alias("cz"),
+            "request_id", "r_lat", "r_lon", reach, "level",
+            (F.floor(F.col("_x") / edge) + F.col("_dx")).alias("cx"),
+            (F.floor(F.col("_y") / edge) + F.col("_dy")).alias("cy"),
+            (F.floor(F.col("_z") / edge) + F.col("_dz")).alias("cz"),
         )
     )
     # A dense area (many businesses and many requests in the same cells) is
     # chunked so no task holds a hot cell's whole product.
-    cand = chunked_join(
-        r_cells, b_cells, ["level", "cx", "cy", "cz"], "request_id", "business_id"
+    return chunked_join(
+        probes, cells, ["level", "cx", "cy", "cz"], "request_id", "business_id"
     ).select(
-        "request_id", "business_id", "radius",
+        "request_id", "business_id", reach,
         haversine_km(F.col("r_lat"), F.col("r_lon"), F.col("b_lat"), F.col("b_lon")).alias("distance_km"),
-    ).where(F.col("distance_km") <= F.col("radius"))
+    ).where(F.col("distance_km") <= F.col(reach)).drop(reach)
+
+
+def nearby_businesses(
+    requests: DataFrame,
+    business: DataFrame,
+    k: int = 5,
+    default_radius_km: float = DEFAULT_RADIUS_KM,
+    probe_km: float = 1.0,
+) -> DataFrame:
+    """The k nearest businesses within each located request's radius.
+
+    Points are placed on 3-D unit vectors, which has no poles or date line to
+    special-case, and matched through a multi-level grid (see ``_within``);
+    the exact haversine distance filters and ranks the candidates.
+
+    The search runs in two steps. Every request first looks within
+    ``probe_km`` (or its radius, if smaller). A request that finds at least k
+    businesses there already has its exact answer, because its k-th nearest
+    business cannot be farther than the k-th one found. Only the other
+    requests search their full radius. In a dense city this keeps each
+    request's candidates to its immediate surroundings.
+    """
+    cells = _business_cells(business)
+    rx, ry, rz = _unit_vector("latitude", "longitude")
+    radius = F.coalesce(F.col("radius_km"), F.lit(default_radius_km))
+    r = distinct_requests(requests).where(_valid_point()).select(
+        "request_id",
+        F.col("latitude").alias("r_lat"), F.col("longitude").alias("r_lon"),
+        radius.alias("radius"),
+        rx.alias("_x"), ry.alias("_y"), rz.alias("_z"),
+    )
+    probed = r.withColumn("_reach", F.least(F.col("radius"), F.lit(probe_km)))
+    near = _within(probed, cells, "_reach")
+    found = near.groupBy("request_id").agg(F.count(F.lit(1)).alias("_found"))
+    settled = probed.join(found, "request_id", "left").where(
+        (F.coalesce(F.col("_found"), F.lit(0)) >= k) | (F.col("radius") <= F.lit(probe_km))
+    ).select("request_id")
+    rest = r.join(settled, "request_id", "left_anti").withColumn("_reach", F.col("radius"))
+    cand = near.join(settled, "request_id", "left_semi").unionByName(_within(rest, cells, "_reach"))
     return top_k_per_group(
         cand, ["request_id"], [F.col("distance_km").asc(), F.col("business_id").asc()], k
     ).select("request_id", "business_id", "distance_km", F.col("rank").cast("int"))

@@ -247,3 +247,14 @@ def test_pagerank_handles_graph_built_here(spark):
     got = {r[0]: r[1] for r in graph.friend_pagerank(edges).collect()}
     expected = _pagerank({("a", "b"), ("b", "c"), ("c", "a"), ("d", "a")})
     assert all(abs(got[k] - expected[k]) < 1e-12 for k in expected)
+
+
+def test_nearby_probe_radius_does_not_change_results(spark):
+    path = data_dir(SF)
+    req = read_table(spark, path, "search_requests")
+    biz = read_table(spark, path, "businesses")
+    from tests.conftest import rows_of
+
+    results = [rows_of(search_ops.nearby_businesses(req, biz, probe_km=p)) for p in (0.001, 1.0, 50.0)]
+    assert results[0] == results[1] == results[2]
+    assert len(results[0]) > 0
