@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reviewlens.operators import checkins as ops
 from reviewlens.plans.common import report_counts_sql, result_table_name, table, write_result_tables
+from reviewlens.sources.stores import catalog_store
 
 # Distinct checkins rows and their trimmed items, shared by the SQL below.
 CHECKIN_ITEMS_SQL = """
@@ -97,13 +98,11 @@ def checkin_events(spark: SparkSession, folder: str, database: str | None = None
     Quarantined rows keep business_id and the raw item so the source can be
     corrected; they stay in the event table with a NULL time as well.
     """
-    events = _events(spark, folder)
-    events_name = result_table_name(database, "checkin_events")
-    events.write.mode("overwrite").saveAsTable(events_name)
-    stored = spark.table(events_name)
-    stored.where(F.col("checkin_ts").isNull()).select(
+    stored = catalog_store(_events(spark, folder), result_table_name(database, "checkin_events"))
+    quarantine = stored.where(F.col("checkin_ts").isNull()).select(
         "business_id", "raw_item", F.lit("time does not parse").alias("reason")
-    ).write.mode("overwrite").saveAsTable(result_table_name(database, "checkin_event_quarantine"))
+    )
+    catalog_store(quarantine, result_table_name(database, "checkin_event_quarantine"))
     return stored
 
 
@@ -130,9 +129,7 @@ def business_profile(spark: SparkSession, folder: str) -> DataFrame:
 def top_merchants_per_city(spark: SparkSession, folder: str, database: str | None = None) -> DataFrame:
     """Rank each city's businesses, keep five per city and write the ranking as a table."""
     profile = ops.business_profile(table(spark, folder, "businesses"), _counts(spark, folder))
-    name = result_table_name(database, "top_merchants_per_city")
-    ops.top_merchants_per_city(profile).write.mode("overwrite").saveAsTable(name)
-    return spark.table(name)
+    return catalog_store(ops.top_merchants_per_city(profile), result_table_name(database, "top_merchants_per_city"))
 
 
 def checkin_weekday_hour(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,6 +12,7 @@ from reviewlens.operators import recommend as rec_ops
 from reviewlens.operators import social as social_ops
 from reviewlens.operators.feed import current_reviews
 from reviewlens.session import ensure_checkpoint_dir
+from reviewlens.sources.stores import catalog_store
 from reviewlens.sources.tables import read_table
 
 # Portable SQL for the current version of every review; reused by the SQL
@@ -66,7 +67,7 @@ def write_result_tables(
     counts = []
     for name, df in results.items():
         full = result_table_name(database, name)
-        df.write.mode("overwrite").saveAsTable(full)
+        catalog_store(df, full)
         counts.append(
             spark.table(full).agg(F.count(F.lit(1)).alias("row_count")).select(
                 F.lit(name).alias("result"), F.col("row_count")

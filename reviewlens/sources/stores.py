@@ -13,6 +13,7 @@ the latest row per key.
 
 from __future__ import annotations
 
+import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,9 +27,22 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def table_location(spark: SparkSession, name: str) -> str:
+    """A new folder for one write of table ``name`` under the warehouse directory."""
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    return f"{warehouse}/reviewlens_tables/{name.replace('.', '/')}/{uuid.uuid4().hex}"
+
+
 def catalog_store(df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Replace catalog table ``name`` with ``df`` (optionally partitioned) and read it back."""
-    writer = df.write.mode("overwrite")
+    """Point catalog table ``name`` at a new copy of ``df`` (optionally partitioned) and read it back.
+
+    The data goes to a new folder under the warehouse directory and the
+    table is registered as an external table there, replacing any earlier
+    table of that name. Earlier data is never deleted, and a name whose
+    managed folder already exists (from another session) cannot block the
+    write.
+    """
+    writer = df.write.mode("overwrite").option("path", table_location(df.sparkSession, name))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.saveAsTable(name)
