@@ -27,7 +27,7 @@ def labelled_reviews(reviews: DataFrame, seed: int = 42, train: float = 0.8) ->
 
 
 def star_pipeline(
-    features: int = 1 << 14, iterations: int = 50, reg: float = 0.01, l1_share: float = 1.0
+    features: int = 1 << 14, iterations: int = 30, reg: float = 0.01, l1_share: float = 1.0
 ) -> Pipeline:
     """Letter-run tokens -> hashed term counts -> IDF -> multinomial logistic regression.
 
