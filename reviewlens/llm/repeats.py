@@ -50,7 +50,7 @@ def suffixes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nd
     if not len(windows):
         return (np.zeros(0, int),) * 3 + (np.zeros((0, 2 * AROUND), np.uint8),)
     grams = np.lib.stride_tricks.sliding_window_view(sequence_codes(words.code, GRAM), WINDOW)
-    kept = np.unique(windows + grams[windows].argmin(axis=1))
+    kept = np.unique(windows + grams.argmin(axis=1)[windows])
     key = np.zeros(len(kept), dtype=np.uint64)
     for j in range(SHARED):
         key = key * np.uint64(BASE) + words.code[kept + j]
@@ -68,7 +68,7 @@ def suffixes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nd
 def _keep_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         done = 0
-        for part in small_batches(batch.column("text")):
+        for part in small_batches(batch.column("text"), 1 << 20):
             text, at, key, around = suffixes(part)
             ids = batch.column("doc_id").to_numpy(zero_copy_only=False)[done + text]
             offsets = pa.array(np.arange(len(at) + 1) * 2 * AROUND, pa.int32())

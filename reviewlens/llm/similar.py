@@ -40,6 +40,7 @@ SMALL = 256  # documents in a bucket that is compared pair by pair
 DENSE = 0.6  # a split that leaves this share of a bucket together shows that its documents are alike
 DEPTH = 8
 BLOCK = 200
+ORDERS = np.random.default_rng(13).integers(1, 2**63, TOKENS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 SKETCH = "struct<high:long,low:long,n:int,tokens:array<long>,bits:binary>"
 
 
@@ -75,12 +76,21 @@ def _least_by_bin(codes: np.ndarray, first: np.ndarray, bins: int) -> np.ndarray
     return np.append(codes, np.uint64(0))[at]
 
 
+def _least_of_orders(codes: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """The smallest code of each set in ``TOKENS`` orders of the codes: (sets, tokens)."""
+    out = np.zeros((len(first) - 1, TOKENS), dtype=np.uint64)
+    some = np.flatnonzero(np.diff(first))
+    for i, factor in enumerate(ORDERS if len(some) else []):
+        out[some, i] = np.minimum.reduceat(codes * factor, first[some])
+    return out
+
+
 def _sketch(texts: pa.Array) -> pa.Array:
     codes, first = shingle_sets(texts)
     bits = _least_by_bin(codes, first, BITS)
     place = np.arange(BITS, dtype=np.uint64)
     packed = np.packbits((mix(bits + place) & np.uint64(1)).astype(bool), axis=1)
-    tokens = mix(_least_by_bin(codes, first, TOKENS)).view(np.int64)
+    tokens = _least_of_orders(codes, first).view(np.int64)
     sums = [np.concatenate([[np.uint64(0)], np.cumsum(mix(codes + np.uint64(k)))]) for k in (1, 2)]
     high, low = (pa.array((s[first[1:]] - s[first[:-1]]).view(np.int64)) for s in sums)
     return pa.StructArray.from_arrays(
@@ -106,11 +116,14 @@ def _buckets(kinds: DataFrame, similarity: float, recall: float) -> tuple[DataFr
     rng = np.random.default_rng(11)
     share = SPREAD / similarity / TOKENS
     chosen = [(run, i) for run in range(runs_for(recall)) for i in np.flatnonzero(rng.random(TOKENS) < share).tolist()]
-    paths = F.array(*[F.xxhash64(F.lit(run), F.lit(i), F.col("tokens")[i]) for run, i in chosen])
-    level = kinds.select("rep", F.explode(F.array_distinct(paths)).alias("path"), F.lit(None).cast("long").alias("before"))
+    step = lambda path, i, used: F.struct(
+        F.xxhash64(path, i, F.get("tokens", i)).alias("path"), used.bitwiseOR(F.call_function("shiftleft", F.lit(1), i)).alias("used")
+    )
+    paths = F.array(*[step(F.lit(run), F.lit(i), F.lit(0)) for run, i in chosen])
+    level = kinds.select("rep", F.explode(paths).alias("at"), F.lit(None).cast("long").alias("before"))
     small, alike = [], []
     for depth in range(1, DEPTH + 1):
-        level = written(level, "paths")
+        level = written(level.select("rep", "at.*", "before"), "paths")
         sizes = written(level.groupBy("path").agg(F.count(F.lit(1)).alias("n"), F.min("rep").alias("hub")).where("n > 1"), "sizes")
         level = level.join(sizes, "path")
         small.append(level.where(F.col("n") <= SMALL).select("path", "rep"))
@@ -118,13 +131,15 @@ def _buckets(kinds: DataFrame, similarity: float, recall: float) -> tuple[DataFr
         alike.append(level.where((F.col("n") > SMALL) & stays).select(F.col("rep").alias("a"), F.col("hub").alias("b")))
         if depth == DEPTH or not sizes.where(F.col("n") > SMALL).limit(1).count():
             break
-        wide = level.where((F.col("n") > SMALL) & ~stays).select("rep", "path", "n")
+        wide = level.where((F.col("n") > SMALL) & ~stays).select("rep", "path", "used", "n")
+        unused = lambda i: F.call_function("shiftright", F.col("used"), i).bitwiseAND(F.lit(1)) == 0
         picked = F.filter(
-            F.sequence(F.lit(0), F.lit(TOKENS - 1)), lambda i: F.pmod(F.xxhash64("path", i), F.lit(1 << 20)) < share * (1 << 20)
+            F.sequence(F.lit(0), F.lit(TOKENS - 1)),
+            lambda i: (F.pmod(F.xxhash64("path", i), F.lit(1 << 20)) < share * (1 << 20)) & unused(i),
         )
-        deeper = F.transform(picked, lambda i: F.xxhash64(F.col("path"), i, F.get("tokens", i)))
+        deeper = F.transform(picked, lambda i: step(F.col("path"), i, F.col("used")))
         level = wide.join(kinds.select("rep", "tokens"), "rep").select(
-            "rep", F.explode(F.array_distinct(deeper)).alias("path"), F.col("n").alias("before")
+            "rep", F.explode(deeper).alias("at"), F.col("n").alias("before")
         )
     out = []
     for parts in (small, alike):
