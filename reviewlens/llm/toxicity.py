@@ -169,7 +169,8 @@ class WindowScorer:
         bad = toxic[text[begins]]
         for r in range(rounds):
             if r:  # of toxic documents, only the two highest windows count as toxic from now on
-                score, _ = self.score_windows(words)
+                parts = small_batches(pa.array(texts, pa.string()), 1 << 20)
+                score = np.concatenate([self.score_windows(split_words(part))[0] for part in parts])
                 order = np.lexsort((-score, text[begins]))
                 ranked = text[begins][order]
                 rank = np.arange(len(order)) - np.searchsorted(ranked, ranked)
@@ -179,7 +180,7 @@ class WindowScorer:
                 some = np.concatenate([top, hard, rng.permutation(clean)[: 6 * len(top)]])
             else:
                 some = np.arange(len(begins))
-            for part in np.array_split(rng.permutation(some), max(1, len(some) // 256)):
+            for part in np.array_split(rng.permutation(some), max(16, len(some) // 256)):
                 rows = begins[part]
                 self._learn(adam, words, grams, at, np.concatenate([slots[rows].T, slots[rows + 1].T]), bad[part])
 
