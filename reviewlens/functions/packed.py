@@ -26,7 +26,7 @@ def packed_items(c: Column) -> Column:
 
 def packed_item_count(c: Column) -> Column:
     """Number of comma-separated items without materialising them (NULL for NULL)."""
-    return F.size(F.split(c, ","))
+    return F.array_size(F.split(c, ","))
 
 
 def nonempty_items(c: Column) -> Column:

@@ -1,7 +1,7 @@
 """Approximate aggregates: bounded memory per group, whatever the group's size.
 
-* distinct reviewers per business: HyperLogLog++ sketches
-  (``approx_count_distinct``), constant memory per business, merged
+* distinct reviewers per business: HyperLogLog sketches
+  (``hll_sketch_agg``), bounded memory per business, exact for few reviewers, merged
   map-side, so the hottest business costs no more than any other.
 * review length quantiles: Greenwald-Khanna summaries (``percentile_approx``)
   with rank error below 1/accuracy.
@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 from reviewlens.functions.text import whitespace_tokens
 
 
-def distinct_reviewers_approx(reviews: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """Estimated distinct reviewers per business (relative standard deviation ``rsd``)."""
+def distinct_reviewers_approx(reviews: DataFrame, log_size: int = 12) -> DataFrame:
+    """Estimated distinct reviewers per business from sketches of 2 ** ``log_size`` cells."""
     return reviews.groupBy("rev_business_id").agg(
-        F.approx_count_distinct("rev_user_id", rsd).cast("double").alias("approx_reviewers")
+        F.hll_sketch_estimate(F.hll_sketch_agg("rev_user_id", log_size)).cast("double").alias("approx_reviewers")
     )
 
 

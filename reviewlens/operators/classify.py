@@ -19,7 +19,7 @@ from reviewlens.functions.hashing import unit_hash
 def labelled_reviews(reviews: DataFrame, seed: int = 42, train: float = 0.8) -> DataFrame:
     """Current reviews with stars and non-blank text, tagged 'train' or 'test' by md5 of review_id."""
     return reviews.where(
-        F.col("rev_stars").isNotNull() & F.col("rev_text").isNotNull() & (F.trim(F.col("rev_text")) != "")
+        F.col("rev_stars").isNotNull() & F.col("rev_text").isNotNull() & F.col("rev_text").rlike(r"\S")
     ).select(
         "review_id", "rev_text", F.col("rev_stars").cast("int").alias("rev_stars"),
         F.when(unit_hash(seed, F.col("review_id")) < train, "train").otherwise("test").alias("split"),
@@ -27,7 +27,7 @@ def labelled_reviews(reviews: DataFrame, seed: int = 42, train: float = 0.8) ->
 
 
 def star_pipeline(
-    features: int = 1 << 14, iterations: int = 30, reg: float = 0.01, l1_share: float = 1.0
+    features: int = 1 << 14, iterations: int = 50, reg: float = 0.01, l1_share: float = 1.0
 ) -> Pipeline:
     """Letter-run tokens -> hashed term counts -> IDF -> multinomial logistic regression.
 

@@ -100,6 +100,41 @@ def reviews_per_city_year(reviews: DataFrame, business: DataFrame) -> DataFrame:
     )
 
 
+def city_rating_trend(reviews: DataFrame, business: DataFrame) -> DataFrame:
+    """Mean stars per city and quarter, with the change from the quarter directly before."""
+    quarter = F.to_date(F.date_trunc("quarter", "rev_date"))
+    per = (
+        reviews.where(F.col("rev_stars").isNotNull())
+        .groupBy("rev_business_id", quarter.alias("quarter"))
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("rev_stars").alias("stars"))
+    )
+    trend = (
+        per.join(business.select(F.col("business_id").alias("rev_business_id"), "city"), "rev_business_id")
+        .groupBy("city", "quarter")
+        .agg(F.sum("n").cast("bigint").alias("reviews"), (F.sum("stars") / F.sum("n")).alias("avg_stars"))
+    )
+    by_city = Window.partitionBy("city").orderBy("quarter")
+    follows = F.lag("quarter").over(by_city) == F.add_months("quarter", -3)
+    change = F.when(follows, F.col("avg_stars") - F.lag("avg_stars").over(by_city))
+    return trend.select("city", "quarter", "reviews", "avg_stars", change.alias("change"))
+
+
+def member_cohort_retention(reviews: DataFrame, users: DataFrame) -> DataFrame:
+    """Share of each sign-up year's members who wrote a review in each later year."""
+    active = reviews.select(F.col("rev_user_id").alias("user_id"), F.year("rev_date").alias("activity_year")).distinct()
+    joined = users.select("user_id", F.year("user_since").alias("join_year"))
+    members = joined.groupBy("join_year").agg(F.count(F.lit(1)).alias("members"))
+    counts = active.join(joined, "user_id").groupBy("join_year", "activity_year").agg(F.count(F.lit(1)).alias("active_members"))
+    last = reviews.agg(F.max(F.year("rev_date")).alias("last"))
+    years = members.join(F.broadcast(last), F.col("last") > F.col("join_year")).select(
+        "join_year", "members", F.explode(F.sequence(F.col("join_year") + 1, F.col("last"))).alias("activity_year")
+    )
+    found = F.coalesce("active_members", F.lit(0)).cast("bigint")
+    return years.join(counts, ["join_year", "activity_year"], "left").select(
+        "join_year", "activity_year", "members", found.alias("active_members"), (found / F.col("members")).alias("retention")
+    )
+
+
 def monthly_business_trend(reviews: DataFrame, business: DataFrame) -> DataFrame:
     """Monthly reviews and mean stars per known business, with a rolling 3-month count.
 
@@ -195,9 +230,13 @@ def member_stats_reconciliation(reviews: DataFrame, users: DataFrame) -> DataFra
 
 
 def orphan_review_report(reviews: DataFrame, business: DataFrame, users: DataFrame) -> DataFrame:
-    """Current reviews whose business or author is in no table, with what is missing."""
-    b = business.select(F.col("business_id").alias("rev_business_id"), F.lit(True).alias("_b")).dropDuplicates(["rev_business_id"])
-    u = users.select(F.col("user_id").alias("rev_user_id"), F.lit(True).alias("_u")).dropDuplicates(["rev_user_id"])
+    """Current reviews whose business or author is in no table, with what is missing.
+
+    Ids are unique in both tables, so the joins need no deduplication, which
+    would keep Spark from splitting a hot business or member.
+    """
+    b = business.select(F.col("business_id").alias("rev_business_id"), F.lit(True).alias("_b"))
+    u = users.select(F.col("user_id").alias("rev_user_id"), F.lit(True).alias("_u"))
     r = reviews.select("review_id", "rev_user_id", "rev_business_id")
     flagged = r.join(b, "rev_business_id", "left").join(u, "rev_user_id", "left")
     nb, nu = F.col("_b").isNull(), F.col("_u").isNull()

@@ -158,6 +158,43 @@ def five_star_businesses(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+CITY_RATING_TREND_SQL = f"""
+WITH {CURRENT_REVIEWS_SQL},
+trend AS (
+    SELECT city, CAST(date_trunc('quarter', rev_date) AS DATE) AS quarter,
+           count(*) AS reviews, avg(rev_stars) AS avg_stars
+    FROM current_reviews JOIN businesses ON rev_business_id = business_id
+    WHERE rev_stars IS NOT NULL GROUP BY 1, 2
+)
+SELECT a.city, a.quarter, a.reviews, a.avg_stars, a.avg_stars - b.avg_stars AS change
+FROM trend a LEFT JOIN trend b
+  ON a.city IS NOT DISTINCT FROM b.city AND b.quarter = a.quarter - INTERVAL 3 MONTH"""
+
+MEMBER_COHORT_RETENTION_SQL = f"""
+WITH {CURRENT_REVIEWS_SQL},
+active AS (SELECT DISTINCT rev_user_id, year(rev_date) AS y FROM current_reviews),
+cohorts AS (SELECT year(user_since) AS join_year, count(*) AS members FROM reviewers GROUP BY 1),
+years AS (SELECT unnest(range(2000, (SELECT max(y) + 1 FROM active))) AS y)
+SELECT CAST(join_year AS INT) AS join_year, CAST(years.y AS INT) AS activity_year, members,
+       (SELECT count(*) FROM active JOIN reviewers ON rev_user_id = user_id
+        WHERE year(user_since) = join_year AND active.y = years.y) AS active_members,
+       active_members / members AS retention
+FROM cohorts JOIN years ON years.y > join_year"""
+
+
+def city_rating_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return ops.city_rating_trend(
+        reviews_now(spark, folder, ["rev_business_id", "rev_date", "rev_stars"]),
+        table(spark, folder, "businesses"),
+    )
+
+
+def member_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return ops.member_cohort_retention(
+        reviews_now(spark, folder, ["rev_user_id", "rev_date"]), table(spark, folder, "reviewers")
+    )
+
+
 def reviews_per_city_year(spark: SparkSession, folder: str) -> DataFrame:
     return ops.reviews_per_city_year(
         reviews_now(spark, folder, ["rev_business_id", "rev_date", "rev_stars"]),

@@ -24,7 +24,7 @@ class Loaded:
 
 
 def _blank(c: Column) -> Column:
-    return c.isNull() | (F.trim(c) == "")
+    return c.isNull() | ~c.rlike(r"\S")
 
 
 def load_businesses(raw: DataFrame) -> Loaded:

@@ -126,9 +126,9 @@ def daily_review_deltas(feed: DataFrame) -> DataFrame:
     """Signed per-(business, day) contributions of each newly current review version."""
     rows = feed.select(
         "review_id",
-        F.date_format("loaded_at", "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("loaded_at"),
+        F.col("loaded_at").cast("string").alias("loaded_at"),
         "rev_business_id",
-        F.date_format("rev_date", "yyyy-MM-dd").alias("review_day"),
+        F.substring(F.col("rev_date").cast("string"), 1, 10).alias("review_day"),
         F.col("rev_stars").cast("long").alias("rev_stars"),
     )
     return rows.groupBy("review_id").applyInPandasWithState(
