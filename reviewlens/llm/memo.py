@@ -12,7 +12,7 @@ class Memo(dict):
     taken back when it is asked for; what stays there until the next turn goes.
     """
 
-    def __init__(self, make: Callable, most: int = 500_000):
+    def __init__(self, make: Callable, most: int = 150_000):
         super().__init__()
         self.make, self.most, self.older = make, most, {}
 

@@ -161,17 +161,17 @@ def test_language_and_pipeline(spark, two_languages, tmp_path):
 
 def test_toxicity_on_held_out_documents(spark):
     rng = random.Random(9)
-    texts = [words(60, 1000 + i).split() for i in range(240)]
-    bad = {i for i in range(240) if i % 3 == 0}
+    texts = [words(60, 1000 + i).split() for i in range(600)]
+    bad = {i for i in range(600) if i % 3 == 0}
     for i in bad:
         for _ in range(4):
             texts[i][rng.randrange(60)] = rng.choice(["zorgish", "zorgly"])  # made-up insults
     docs = documents(spark, [" ".join(t) for t in texts] + [None, ""])
-    labels = spark.createDataFrame([(i, int(i in bad) if i % 7 else None) for i in range(160)], "doc_id long, toxic int")
+    labels = spark.createDataFrame([(i, int(i in bad) if i % 7 else None) for i in range(480)], "doc_id long, toxic int")
     scorer = toxicity.fit_scorer(docs, labels)
     found = by_id(docs.select("doc_id", toxicity.toxicity_of(F.col("text"), scorer).alias("score")), "score")
-    right = [(found[i] >= toxicity.THRESHOLD) == (i in bad) for i in range(160, 240)]
-    assert sum(right) >= 0.9 * len(right) and found[240] == found[241] == 0
+    right = [(found[i] >= toxicity.THRESHOLD) == (i in bad) for i in range(480, 600)]
+    assert sum(right) >= 0.9 * len(right) and found[600] == found[601] == 0
     assert toxicity.fit_scorer(docs, labels.where("toxic = 0")) is None
 
 
