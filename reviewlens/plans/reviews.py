@@ -176,10 +176,12 @@ active AS (SELECT DISTINCT rev_user_id, year(rev_date) AS y FROM current_reviews
 cohorts AS (SELECT year(user_since) AS join_year, count(*) AS members FROM reviewers GROUP BY 1),
 years AS (SELECT unnest(range(2000, (SELECT max(y) + 1 FROM active))) AS y)
 SELECT CAST(join_year AS INT) AS join_year, CAST(years.y AS INT) AS activity_year, members,
-       (SELECT count(*) FROM active JOIN reviewers ON rev_user_id = user_id
-        WHERE year(user_since) = join_year AND active.y = years.y) AS active_members,
-       active_members / members AS retention
-FROM cohorts JOIN years ON years.y > join_year"""
+       coalesce(n, 0) AS active_members, coalesce(n, 0) / members AS retention
+FROM cohorts JOIN years ON years.y > join_year
+LEFT JOIN (
+    SELECT year(user_since) AS joined, y, count(*) AS n
+    FROM active JOIN reviewers ON rev_user_id = user_id GROUP BY 1, 2
+) AS found ON joined = join_year AND found.y = years.y"""
 
 
 def city_rating_trend(spark: SparkSession, folder: str) -> DataFrame:
