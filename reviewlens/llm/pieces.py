@@ -23,6 +23,7 @@ import re
 import string
 from collections.abc import Iterable, Iterator
 from functools import cache
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +38,7 @@ from reviewlens.llm.storage import read_table
 from reviewlens.llm.words import small_batches
 
 SPACE = "▁"
+REMEMBERED = 300_000  # words of late, and as many older ones, in each Python worker
 
 
 def _word_pattern(pieces: Iterable[str]) -> str:
@@ -55,43 +57,42 @@ def _word_pattern(pieces: Iterable[str]) -> str:
 
 
 class PieceEncoder:
-    def __init__(self, model: bytes):
-        self.library = lib = sentencepiece.SentencePieceProcessor(model_proto=model)
+    def __init__(self, library: sentencepiece.SentencePieceProcessor):
+        self.library = lib = library
         ids = range(lib.vocab_size())
         self.byte_ids = [i for i in ids if lib.is_byte(i)]
         if len(self.byte_ids) != 256 or any(map(lib.is_unused, ids)):
             raise ValueError("the vocabulary needs all 256 byte pieces and no unused ones")
         plain = [i for i in ids if not (lib.is_byte(i) or lib.is_control(i) or lib.is_unknown(i))]
-        self.ids = {lib.id_to_piece(i): i for i in plain}
-        self.order = {piece: -lib.get_score(i) for piece, i in self.ids.items()}
-        self.word = re.compile(_word_pattern(self.ids))
-        self.known = Memo(self._merge)
+        self.packed = {lib.id_to_piece(i): np.int32(i).tobytes() for i in plain}
+        self.order = {lib.id_to_piece(i): -lib.get_score(i) for i in plain}
+        self.word = re.compile(_word_pattern(self.order))
+        self.known = Memo(self._merge, REMEMBERED)
 
     def _merge(self, word: str) -> bytes:
         """The ids of a word, as 32-bit integers."""
-        order, parts = self.order, list(word)
-        after = list(range(1, len(parts) + 1))
-        before = list(range(-1, len(parts) - 1))
-        agenda = [(order[pair], i, pair) for i in range(len(parts) - 1) if (pair := parts[i] + parts[i + 1]) in order]
+        order, parts, size = self.order, list(word), len(word)
+        begins = list(range(-1, size))  # where the part that ends at a place begins
+        agenda = [(order[pair], i, pair) for i, pair in enumerate(map(add, parts, parts[1:])) if pair in order]
         heapq.heapify(agenda)
         while agenda:
             _, i, pair = heapq.heappop(agenda)
-            j = after[i]
-            if not parts[i] or j >= len(parts) or parts[i] + parts[j] != pair:
+            left = parts[i]
+            j = i + len(left)
+            if not left or j >= size or left + parts[j] != pair:
                 continue  # one of the two has been merged since
-            parts[i], parts[j], k = pair, "", after[j]
-            after[i] = k
-            if k < len(parts):
-                before[k] = i
-                if (longer := pair + parts[k]) in order:
-                    heapq.heappush(agenda, (order[longer], i, longer))
-            if (h := before[i]) >= 0 and (longer := parts[h] + pair) in order:
-                heapq.heappush(agenda, (order[longer], h, longer))
-        out: list[int] = []
-        for part in filter(None, parts):
-            known = self.ids.get(part)
-            out += [known] if known is not None else [self.byte_ids[b] for b in part.encode()]
-        return np.array(out, np.int32).tobytes()
+            parts[i], parts[j], end = pair, "", i + len(pair)
+            begins[end] = i
+            if end < size and (longer := pair + parts[end]) in order:
+                heapq.heappush(agenda, (order[longer], i, longer))
+            if i and (longer := parts[begins[i]] + pair) in order:
+                heapq.heappush(agenda, (order[longer], begins[i], longer))
+        packed = self.packed.get
+        return b"".join([packed(part) or self._spelled(part) for part in parts if part])
+
+    def _spelled(self, part: str) -> bytes:
+        """The ids of the bytes of a character that is no piece."""
+        return np.array([self.byte_ids[b] for b in part.encode()], np.int32).tobytes()
 
     def encode(self, texts: list[str]) -> pa.Array:
         """Lists of ids, each with the end id."""
@@ -101,10 +102,14 @@ class PieceEncoder:
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(rows), np.int32)))
 
 
+@cache
+def _library(name: str) -> sentencepiece.SentencePieceProcessor:
+    return sentencepiece.SentencePieceProcessor(model_file=SparkFiles.get(name))
+
+
 @cache
 def _encoder(name: str) -> PieceEncoder:
-    with open(SparkFiles.get(name), "rb") as model:
-        return PieceEncoder(model.read())
+    return PieceEncoder(_library(name))
 
 
 def _shipped(spark: SparkSession, path: str) -> str:
@@ -135,7 +140,7 @@ def decoded(ids: Column, model: str) -> Column:
         for rows in batches:
             out = []
             for i in range(0, len(rows), 256):
-                out += _encoder(name).library.decode(rows.slice(i, 256).to_pylist(), num_threads=1)
+                out += _library(name).decode(rows.slice(i, 256).to_pylist(), num_threads=1)
             yield pa.array(out, pa.string())
 
     return decode(ids)
@@ -148,7 +153,7 @@ def agrees_with_library(text: Column, ids: Column, model: str) -> Column:
     @F.arrow_udf(BooleanType())
     def check(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for texts, rows in batches:
-            own = _encoder(name).library.encode(texts.to_pylist(), add_eos=True, num_threads=1)
+            own = _library(name).encode(texts.to_pylist(), add_eos=True, num_threads=1)
             yield pa.array([a == b for a, b in zip(own, rows.to_pylist())], pa.bool_())
 
     return check(F.coalesce(text.cast("string"), F.lit("")), ids)
