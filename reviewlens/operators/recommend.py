@@ -7,16 +7,26 @@ recommendations -> explanation prompts.
 
 from __future__ import annotations
 
+import sys
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reviewlens.functions.blocks import paired_blocks
 from reviewlens.functions.hashing import unit_hash
 from reviewlens.functions.ranking import top_k, top_k_per_group
 from reviewlens.functions.skew import chunked_join
 from reviewlens.functions.text import letter_tokens
 from reviewlens.session import ensure_checkpoint_dir
 
+# The Pandas functions below run in Python workers; shipping them by value
+# means executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row number in its low 33 bits
 
 
@@ -109,8 +119,12 @@ def train_test_split(inter: DataFrame, train: float = 0.8, seed: int = 42) -> Da
     return inter.withColumn("split", split_column(seed, train))
 
 
-def als_estimator(rank: int = 10, reg: float = 0.1, iterations: int = 10, seed: int = 42) -> ALS:
+def als_estimator(
+    rank: int = 10, reg: float = 0.1, iterations: int = 10, seed: int = 42, blocks: int = 10
+) -> ALS:
     return ALS(
+        numUserBlocks=blocks,
+        numItemBlocks=blocks,
         rank=rank,
         regParam=reg,
         maxIter=iterations,
@@ -124,11 +138,18 @@ def als_estimator(rank: int = 10, reg: float = 0.1, iterations: int = 10, seed:
     )
 
 
-def fit_als(train: DataFrame, rank: int = 10, reg: float = 0.1, iterations: int = 10, seed: int = 42) -> ALSModel:
-    """Explicit-feedback, non-negative ALS on (user_index, business_index, rating)."""
+def fit_als(
+    train: DataFrame, rank: int = 10, reg: float = 0.1, iterations: int = 10, seed: int = 42, blocks: int | None = None
+) -> ALSModel:
+    """Explicit-feedback, non-negative ALS on (user_index, business_index, rating).
+
+    Each side is trained in ``blocks`` tasks: by default as many as the
+    cluster runs at once, and 10 at least.
+    """
     ensure_checkpoint_dir(train.sparkSession)
+    blocks = blocks or max(10, train.sparkSession.sparkContext.defaultParallelism)
     data = train.select("user_index", "business_index", F.col("rating").cast("float").alias("rating"))
-    return als_estimator(rank, reg, iterations, seed).fit(data)
+    return als_estimator(rank, reg, iterations, seed, blocks).fit(data)
 
 
 def als_factors(model: ALSModel, index: DataFrame) -> DataFrame:
@@ -144,12 +165,38 @@ def als_factors(model: ALSModel, index: DataFrame) -> DataFrame:
     )
 
 
-def als_recommendations(model: ALSModel, k: int = 5) -> DataFrame:
-    """Best k businesses per trained member by predicted rating: (user_index, business_index, rating)."""
-    recs = model.recommendForAllUsers(k)
-    return recs.select("user_index", F.inline("recommendations")).select(
-        "user_index", "business_index", F.col("rating").cast("float").alias("rating")
+def _best_businesses(k: int):
+    def best(users: pd.DataFrame, items: pd.DataFrame) -> pd.DataFrame:
+        if users.empty or items.empty:
+            return pd.DataFrame({"user_index": [], "business_index": [], "rating": []})
+        items = items.sort_values("business_index")
+        ratings = np.stack(users["features"]).astype(np.float64) @ np.stack(items["features"]).astype(np.float64).T
+        ratings = ratings.astype(np.float32)
+        # The items are in index order, which a stable sort keeps among equal ratings.
+        order = np.argsort(-ratings, axis=1, kind="stable")[:, :k]
+        rows = np.repeat(np.arange(len(users)), order.shape[1])
+        return pd.DataFrame({
+            "user_index": users["user_index"].to_numpy()[rows],
+            "business_index": items["business_index"].to_numpy()[order.reshape(-1)],
+            "rating": ratings[rows, order.reshape(-1)],
+        })
+
+    return best
+
+
+def als_recommendations(model: ALSModel, k: int = 5, block_rows: int = 2048) -> DataFrame:
+    """Best k businesses per trained member by predicted rating: (user_index, business_index, rating).
+
+    Equal ratings go by the lower business index, also at the k-th place,
+    which Spark's own ``recommendForAllUsers`` leaves open.
+    """
+    users = model.userFactors.withColumnRenamed("id", "user_index")
+    items = model.itemFactors.withColumnRenamed("id", "business_index")
+    found = paired_blocks(users, items, "user_index", "business_index", block_rows).applyInPandas(
+        _best_businesses(k), "user_index int, business_index int, rating float"
     )
+    order = [F.col("rating").desc(), F.col("business_index").asc()]
+    return top_k_per_group(found, ["user_index"], order, k).drop("rank")
 
 
 def holdout_rmse(model: ALSModel, train: DataFrame, test: DataFrame) -> DataFrame:

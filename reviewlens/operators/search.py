@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reviewlens.functions.blocks import paired_blocks
 from reviewlens.functions.ranking import top_k_per_group
 from reviewlens.functions.skew import chunked_join
 from reviewlens.functions.text import letter_tokens
@@ -215,23 +216,7 @@ def embedding_search(
     c = vectors.where(F.col("embedding").isNotNull() & norm_ok(F.col("embedding"))).select(
         "business_id", F.col("embedding").alias("vec")
     )
-    nq = max(1, math.ceil(q.count() / block_rows))
-    nc = max(1, math.ceil(c.count() / block_rows))
-    qb = q.select(
-        "request_id", "vec",
-        F.pmod(F.xxhash64("request_id"), F.lit(nq)).cast("int").alias("_qb"),
-        F.explode(F.sequence(F.lit(0), F.lit(nc - 1))).alias("_cb"),
-    )
-    cb = c.select(
-        "business_id", "vec",
-        F.explode(F.sequence(F.lit(0), F.lit(nq - 1))).alias("_qb"),
-        F.pmod(F.xxhash64("business_id"), F.lit(nc)).cast("int").alias("_cb"),
-    )
-    partial = (
-        qb.groupBy("_qb", "_cb")
-        .cogroup(cb.groupBy("_qb", "_cb"))
-        .applyInPandas(_block_top_k(k), _SCORED)
-    )
+    partial = paired_blocks(q, c, "request_id", "business_id", block_rows).applyInPandas(_block_top_k(k), _SCORED)
     return top_k_per_group(
         partial, ["request_id"], [F.round("similarity", 6).desc(), F.col("business_id").asc()], k
     ).select("request_id", "business_id", "similarity", F.col("rank").cast("int"))

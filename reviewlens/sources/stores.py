@@ -1,12 +1,10 @@
 """Writing tables: catalog tables, partitioned datasets, relational databases, upserts.
 
-``upsert_latest`` keeps a stored table holding exactly the latest version of
-every key. The table is partitioned by a hash bucket of the key; a batch
-rewrites only the buckets it touches (dynamic partition overwrite), and
-re-applying a batch leaves the table unchanged, so a replayed batch after a
-failure is harmless.
+``upsert_latest`` keeps the latest version of every key. Batches are appended
+as they come, readers take the newest version per key, and
+``compact_upserted`` drops superseded versions now and then.
 
-``append_changes`` is the cheaper sink for streaming aggregates: every batch
+``append_changes`` is the sink for streaming aggregates: every batch
 writes only the rows it updated, into its own partition, and readers take
 the latest row per key.
 """
@@ -17,8 +15,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reviewlens.session import ensure_checkpoint_dir
-
 
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark._jvm
@@ -102,38 +98,27 @@ def latest_per_key(df: DataFrame, key: str | list[str], version: str) -> DataFra
     return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
-def upsert_latest(
-    batch: DataFrame, path: str, key: str | list[str], version: str, buckets: int = 64
-) -> None:
-    """Merge ``batch`` into the table at ``path``: per key, the row with the greatest version wins.
+def upsert_latest(batch: DataFrame, path: str, key: str | list[str], version: str) -> None:
+    """Add the newest row per key of ``batch`` to the versions stored at ``path``.
+
+    A batch writes only its own rows and replaces no file, so a crash at any
+    moment loses nothing, and applying a batch again changes no answer.
+    """
+    latest_per_key(batch, key, version).write.mode("append").parquet(path)
+
+
+def read_upserted(spark: SparkSession, path: str, key: str | list[str], version: str) -> DataFrame:
+    """The current table: per key, the stored row with the greatest version."""
+    return latest_per_key(spark.read.parquet(path), key, version)
+
+
+def compact_upserted(spark: SparkSession, path: str, into: str, key: str | list[str], version: str) -> DataFrame:
+    """Write the current table to the new folder ``into``, without superseded versions.
 
-    Only buckets the batch touches are read and rewritten. The merged rows
-    are checkpointed before the overwrite so the write never reads the files
-    it replaces. Applying the same batch twice gives the same table.
+    Later batches go there; the old folder stays until its owner removes it.
     """
-    spark = batch.sparkSession
-    ensure_checkpoint_dir(spark)
-    incoming = latest_per_key(batch, key, version).withColumn("_bucket", bucket_column(key, buckets)).persist()
-    try:
-        if _exists(spark, path):
-            # At most ``buckets`` rows: a fixed bound, so the broadcast is safe.
-            touched = incoming.select("_bucket").distinct()
-            stored = spark.read.parquet(path).join(F.broadcast(touched), "_bucket", "left_semi")
-            merged = latest_per_key(stored.unionByName(incoming), key, version).checkpoint(eager=True)
-        else:
-            merged = incoming
-        (
-            merged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("_bucket")
-            .parquet(path)
-        )
-    finally:
-        incoming.unpersist()
-
-
-def read_upserted(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).drop("_bucket")
+    read_upserted(spark, path, key, version).write.mode("errorifexists").parquet(into)
+    return spark.read.parquet(into)
 
 
 def append_changes(batch: DataFrame, path: str, batch_id: int) -> None:

@@ -1,36 +1,25 @@
 """The review feed as a stream: applying it to the review table, and daily counts with edits.
 
 An edited review arrives again with the same review_id and a later
-loaded_at. Applying the feed keeps the latest version per review. The daily
-counts job keeps, per review_id, the version it has counted; when a newer
-version arrives it emits a retraction of the old contribution and the new
-contribution, and a streaming aggregation sums these signed deltas per
-(business, day). Re-deliveries and versions older than the counted one
-change nothing, so the result does not depend on batch boundaries or on the
-order of arrival.
+loaded_at. Every micro-batch adds its newest versions to a stored table, whose
+readers take the latest version per review. An edit thereby takes back what
+the earlier version counted for, and re-deliveries and late old versions change
+nothing, whatever the batch boundaries and the order of arrival. No state is
+held in executor memory; the stream only remembers which files it has read.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from reviewlens.sources.stores import append_changes, read_changes, read_upserted, upsert_latest
+from reviewlens.sources.stores import read_upserted, upsert_latest
 from reviewlens.sources.tables import REVIEWS
 
-# The Pandas functions below run in Python workers; shipping them by value
-# means executors need no copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+FILES_PER_BATCH = 1000
 
 
-def review_feed(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
+def review_feed(spark: SparkSession, landing: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The review feed as a stream of Parquet files arriving in ``landing``."""
     return (
         spark.readStream.schema(REVIEWS)
@@ -39,139 +28,39 @@ def review_feed(spark: SparkSession, landing: str, files_per_batch: int = 1) ->
     )
 
 
-def apply_review_feed(
-    spark: SparkSession, landing: str, table: str, checkpoint: str, files_per_batch: int = 1, buckets: int = 16
-) -> DataFrame:
-    """Consume every file now in ``landing`` into the review table at ``table`` and stop.
+def _store_versions(feed: DataFrame, table: str, checkpoint: str) -> DataFrame:
+    """Consume what has arrived of ``feed`` into ``table`` and return the current reviews there.
 
-    Each micro-batch upserts by review_id (latest loaded_at wins). The
-    consumed position is committed in ``checkpoint`` after each batch; a
-    later call resumes after the last committed batch. ``buckets`` sets how
-    many hash partitions the stored table has; raise it for large tables.
+    The consumed position is committed in ``checkpoint`` after each batch; a
+    later call resumes after the last committed batch.
     """
     query = (
-        review_feed(spark, landing, files_per_batch)
-        .writeStream.foreachBatch(
-            lambda batch, _id: upsert_latest(batch, table, "review_id", "loaded_at", buckets)
-        )
+        feed.writeStream.foreachBatch(lambda batch, _id: upsert_latest(batch, table, "review_id", "loaded_at"))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return read_upserted(spark, table)
-
-
-_DELTAS = T.StructType(
-    [
-        T.StructField("rev_business_id", T.StringType()),
-        T.StructField("review_day", T.StringType()),
-        T.StructField("d_reviews", T.LongType()),
-        T.StructField("d_star_sum", T.LongType()),
-        T.StructField("d_star_n", T.LongType()),
-    ]
-)
-
-_COUNTED = T.StructType(
-    [
-        T.StructField("loaded_at", T.StringType()),
-        T.StructField("rev_business_id", T.StringType()),
-        T.StructField("review_day", T.StringType()),
-        T.StructField("rev_stars", T.LongType()),
-    ]
-)
-
-
-_DELTA_COLUMNS = [f.name for f in _DELTAS.fields]
+    return read_upserted(feed.sparkSession, table, "review_id", "loaded_at")
 
 
-def _contribution(business, day, sign: int, stars) -> tuple:
-    if stars is None:
-        return (business, day, sign, 0, 0)
-    return (business, day, sign, sign * stars, sign)
-
-
-def _retract_and_count(
-    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Per review_id: emit (old contribution, -1) and (new contribution, +1) when a newer version arrives.
-
-    Groups hold a handful of rows, so the rows are read as plain arrays
-    rather than through pandas indexing.
-    """
-    latest = None
-    for pdf in batches:
-        loaded = pdf["loaded_at"].to_numpy()
-        i = max(range(len(loaded)), key=loaded.__getitem__)
-        if latest is None or loaded[i] > latest[0]:
-            stars = pdf["rev_stars"].to_numpy()[i]
-            latest = (
-                loaded[i],
-                pdf["rev_business_id"].to_numpy()[i],
-                pdf["review_day"].to_numpy()[i],
-                None if pd.isna(stars) else int(stars),
-            )
-    out = []
-    if state.exists:
-        seen_at, business, day, stars = state.get
-        if latest[0] <= seen_at:
-            return
-        out.append(_contribution(business, day, -1, stars))
-    out.append(_contribution(latest[1], latest[2], 1, latest[3]))
-    state.update(latest)
-    yield pd.DataFrame.from_records(out, columns=_DELTA_COLUMNS)
-
-
-def daily_review_deltas(feed: DataFrame) -> DataFrame:
-    """Signed per-(business, day) contributions of each newly current review version."""
-    rows = feed.select(
-        "review_id",
-        F.col("loaded_at").cast("string").alias("loaded_at"),
-        "rev_business_id",
-        F.substring(F.col("rev_date").cast("string"), 1, 10).alias("review_day"),
-        F.col("rev_stars").cast("long").alias("rev_stars"),
-    )
-    return rows.groupBy("review_id").applyInPandasWithState(
-        _retract_and_count, _DELTAS, _COUNTED, "append", GroupStateTimeout.NoTimeout
-    )
-
-
-def daily_review_totals(deltas: DataFrame) -> DataFrame:
-    return deltas.groupBy("rev_business_id", "review_day").agg(
-        F.sum("d_reviews").alias("reviews"),
-        F.sum("d_star_sum").alias("star_sum"),
-        F.sum("d_star_n").alias("star_n"),
-    )
+def apply_review_feed(
+    spark: SparkSession, landing: str, table: str, checkpoint: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
+    """Consume every file now in ``landing`` into the review table at ``table`` and stop."""
+    return _store_versions(review_feed(spark, landing, files_per_batch), table, checkpoint)
 
 
 def run_daily_review_counts(
-    spark: SparkSession, landing: str, table: str, checkpoint: str, files_per_batch: int = 1
+    spark: SparkSession, landing: str, table: str, checkpoint: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Consume the files now in ``landing`` and return per-business daily counts and mean stars.
 
-    The totals each batch updated are appended to the change log ``table``
-    under the batch id; a replayed batch rewrites its own entry.
+    ``table`` keeps the few columns that the counts need.
     """
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        append_changes(batch, table, batch_id)
-
-    query = (
-        daily_review_totals(daily_review_deltas(review_feed(spark, landing, files_per_batch)))
-        .writeStream.outputMode("update")
-        .foreachBatch(sink)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
+    feed = review_feed(spark, landing, files_per_batch).select(
+        "review_id", "loaded_at", "rev_business_id", F.to_date("rev_date").alias("review_day"), "rev_stars"
     )
-    query.awaitTermination()
-    return daily_counts_table(spark, table)
-
-
-def daily_counts_table(spark: SparkSession, table: str) -> DataFrame:
-    totals = read_changes(spark, table, ["rev_business_id", "review_day"])
-    return totals.where(F.col("reviews") > 0).select(
-        "rev_business_id",
-        F.to_date("review_day").alias("review_day"),
-        F.col("reviews").cast("bigint").alias("reviews"),
-        (F.col("star_sum") / F.when(F.col("star_n") > 0, F.col("star_n"))).alias("avg_stars"),
+    return _store_versions(feed, table, checkpoint).groupBy("rev_business_id", "review_day").agg(
+        F.count(F.lit(1)).alias("reviews"), F.avg("rev_stars").alias("avg_stars")
     )

@@ -8,7 +8,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from reviewlens.sources.stores import read_upserted, upsert_latest
+from reviewlens.sources.stores import compact_upserted, read_upserted, upsert_latest
 from reviewlens.sources.tables import REVIEWS, SEARCH_REQUESTS
 from reviewlens.streaming.review_feed import apply_review_feed, run_daily_review_counts
 from reviewlens.streaming.search_log import run_hourly_search_counts
@@ -47,23 +47,37 @@ def test_upsert_is_idempotent_and_order_free(spark):
     batches = [spark.createDataFrame(rows, REVIEWS) for rows in INCREMENTS]
     for order, name in (((0, 1, 2, 3), "a"), ((3, 2, 1, 0), "b")):
         for i in order:
-            upsert_latest(batches[i], f"{root}/{name}", "review_id", "loaded_at", buckets=4)
-    upsert_latest(batches[1], f"{root}/a", "review_id", "loaded_at", buckets=4)
+            upsert_latest(batches[i], f"{root}/{name}", "review_id", "loaded_at")
+    upsert_latest(batches[1], f"{root}/a", "review_id", "loaded_at")
     for name in ("a", "b"):
-        got = {r["review_id"]: (r["rev_business_id"], r["rev_stars"]) for r in read_upserted(spark, f"{root}/{name}").collect()}
+        got = {r["review_id"]: (r["rev_business_id"], r["rev_stars"]) for r in read_upserted(spark, f"{root}/{name}", "review_id", "loaded_at").collect()}
         assert got == EXPECTED_CURRENT
 
 
+def test_upsert_writes_only_the_batch_and_survives_a_half_written_one(spark):
+    root = _scratch()
+    first, second = (spark.createDataFrame(rows, REVIEWS) for rows in INCREMENTS[:2])
+    upsert_latest(first, f"{root}/t", "review_id", "loaded_at")
+    before = {f: os.stat(f"{root}/t/{f}").st_mtime_ns for f in os.listdir(f"{root}/t") if f.startswith("part")}
+    # As after a crash: part of the second batch arrived, then the batch is applied again.
+    upsert_latest(second.limit(1), f"{root}/t", "review_id", "loaded_at")
+    upsert_latest(second, f"{root}/t", "review_id", "loaded_at")
+    assert before.items() <= {f: os.stat(f"{root}/t/{f}").st_mtime_ns for f in os.listdir(f"{root}/t")}.items()
+    assert spark.read.parquet(f"{root}/t").count() == first.count() + 1 + second.count()
+    compact = compact_upserted(spark, f"{root}/t", f"{root}/compact", "review_id", "loaded_at")
+    assert sorted((r["review_id"], r["rev_stars"]) for r in compact.collect()) == [("r1", 1), ("r2", 3), ("r3", 4)]
+
+
 def test_feed_survives_stop_and_restart(spark):
     root = _scratch()
     landing, table, ckpt = f"{root}/landing", f"{root}/table", f"{root}/checkpoint"
     for rows in INCREMENTS[:2]:
         _deliver(spark, rows, landing)
-    first = apply_review_feed(spark, landing, table, ckpt)
+    first = apply_review_feed(spark, landing, table, ckpt, files_per_batch=1)
     assert first.count() == 3
     for rows in INCREMENTS[2:]:
         _deliver(spark, rows, landing)
-    final = apply_review_feed(spark, landing, table, ckpt)
+    final = apply_review_feed(spark, landing, table, ckpt, files_per_batch=1)
     got = {r["review_id"]: (r["rev_business_id"], r["rev_stars"]) for r in final.collect()}
     assert got == EXPECTED_CURRENT
     commits = os.listdir(f"{ckpt}/commits")
@@ -87,6 +101,23 @@ def test_daily_counts_retract_edits(spark):
     }
 
 
+def test_versions_compare_without_a_time_zone(spark):
+    """02:30 does not exist on that day in New York, and must not pass 03:10."""
+    root = _scratch()
+    early, late = _row("r1", "b1", 1, 1, 0), _row("r1", "b1", 5, 1, 0)
+    early["loaded_at"], late["loaded_at"] = dt.datetime(2021, 3, 14, 2, 30), dt.datetime(2021, 3, 14, 3, 10)
+    _deliver(spark, [early], f"{root}/landing")
+    _deliver(spark, [late], f"{root}/landing")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        counts = run_daily_review_counts(spark, f"{root}/landing", f"{root}/counts", f"{root}/checkpoint", 1)
+        assert [(r["reviews"], r["avg_stars"]) for r in counts.collect()] == [(1, 5.0)]
+        assert "Python" not in counts._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
 def test_hourly_search_counts_drop_retries(spark):
     root = _scratch()
     landing = f"{root}/landing"
