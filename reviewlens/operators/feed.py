@@ -35,3 +35,22 @@ def current_reviews(reviews: DataFrame, columns: Sequence[str] | None = None) ->
         .where(F.col("_version") == 1)
         .select(*cols)
     )
+
+
+def review_history(feed: DataFrame) -> DataFrame:
+    """Every delivered version of each review with its period of validity; copies of a version count once.
+
+    The rows valid at a time are the review table as it stood then:
+    ``valid_from <= t and (valid_to is null or valid_to > t)``.
+    """
+    versions = feed.repartition("review_id").dropDuplicates(["review_id", "loaded_at"])
+    w = Window.partitionBy("review_id").orderBy("loaded_at")
+    return versions.select(
+        "review_id",
+        F.row_number().over(w).alias("version"),
+        F.col("loaded_at").alias("valid_from"),
+        F.lead("loaded_at").over(w).alias("valid_to"),
+        "rev_user_id", "rev_business_id", "rev_stars",
+        (F.col("rev_stars") - F.lag("rev_stars").over(w)).alias("stars_change"),
+        "rev_date", "rev_useful", "rev_funny", "rev_cool", "rev_text",
+    )

@@ -12,7 +12,7 @@ import math
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -246,3 +246,35 @@ def keyword_search(requests: DataFrame, business: DataFrame, k: int = 5) -> Data
     return top_k_per_group(scores, ["request_id"], order, k).select(
         "request_id", "business_id", F.col("score").cast("bigint"), F.col("rank").cast("int")
     )
+
+
+def search_to_review_conversion(requests: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Per month and client, how many signed-in searches the member followed by a review within 30 days.
+
+    Requests and reviews of a member are read backwards in time, so that the
+    last review seen is the next one after a request. Members are cut into
+    spans of 30 days, which need only the first review of the span after them;
+    a very active member is thereby spread over many tasks.
+    """
+    span = F.floor(F.datediff("at", F.lit("1970-01-01").cast("date")) / 30)
+    asked = distinct_requests(requests).where(F.col("user_id").isNotNull()).select(
+        "user_id", F.col("requested_at").alias("at"), "client", F.lit(None).cast("timestamp_ntz").alias("review_at")
+    ).withColumn("span", span)
+    written = reviews.select(F.col("rev_user_id").alias("user_id"), F.col("rev_date").alias("at")).withColumn("span", span)
+    first = written.groupBy("user_id", "span").agg(F.min("at").alias("at")).withColumn("span", F.col("span") - 1)
+    answers = written.unionByName(first).withColumn("review_at", F.col("at"))
+    # A review at the very time of a request does not follow it, so requests come first.
+    w = Window.partitionBy("user_id", "span").orderBy(F.col("at").desc(), F.col("review_at").asc_nulls_first())
+    after = F.last("review_at", ignorenulls=True).over(w)
+    seen = asked.unionByName(answers, allowMissingColumns=True).select("at", "client", "review_at", after.alias("next"))
+    wait = F.when(F.col("next") <= F.col("at") + F.expr("INTERVAL 30 DAYS"), F.col("next") - F.col("at"))
+    days = sum(F.extract(F.lit(unit), wait) / F.lit(size) for unit, size in
+               (("DAY", 1.0), ("HOUR", 24.0), ("MINUTE", 1440.0), ("SECOND", 86400.0)))
+    return (
+        seen.where(F.col("review_at").isNull())
+        .select(F.trunc("at", "month").alias("month"), "client", days.alias("_days"))
+        .groupBy("month", "client")
+        .agg(F.count(F.lit(1)).alias("requests"), F.count("_days").alias("followed"), F.avg("_days").alias("avg_days"))
+        .select("month", "client", "requests", "followed",
+                (F.col("followed") / F.col("requests")).alias("conversion"), "avg_days")
+    )

@@ -5,7 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewlens.operators import search as ops
-from reviewlens.plans.common import table
+from reviewlens.plans.common import CURRENT_REVIEWS_SQL, reviews_now, table
+
+SEARCH_TO_REVIEW_CONVERSION_SQL = f"""WITH {CURRENT_REVIEWS_SQL},
+q AS (SELECT DISTINCT request_id, user_id, requested_at, client FROM search_requests WHERE user_id IS NOT NULL),
+m AS (
+    SELECT q.request_id, q.requested_at, q.client, min(c.rev_date) AS review_at
+    FROM q LEFT JOIN current_reviews c ON c.rev_user_id = q.user_id
+        AND c.rev_date > q.requested_at AND c.rev_date <= q.requested_at + INTERVAL 30 DAY
+    GROUP BY 1, 2, 3
+)
+SELECT CAST(date_trunc('month', requested_at) AS DATE) AS month, client, count(*) AS requests,
+       count(review_at) AS followed, count(review_at) / count(*) AS conversion,
+       avg((epoch_us(review_at) - epoch_us(requested_at)) / 86400e6) AS avg_days
+FROM m GROUP BY 1, 2
+"""
 
 KEYWORD_SEARCH_SQL = """
 WITH q AS (
@@ -82,3 +96,9 @@ def embedding_search(spark: SparkSession, folder: str) -> DataFrame:
 
 def keyword_search(spark: SparkSession, folder: str) -> DataFrame:
     return ops.keyword_search(table(spark, folder, "search_requests"), table(spark, folder, "businesses"))
+
+
+def search_to_review_conversion(spark: SparkSession, folder: str) -> DataFrame:
+    return ops.search_to_review_conversion(
+        table(spark, folder, "search_requests"), reviews_now(spark, folder, ["rev_user_id", "rev_date"])
+    )

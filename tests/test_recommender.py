@@ -1,4 +1,4 @@
-"""The recommender's best businesses: order among equal ratings, and the named output."""
+"""Recommended businesses and members: order among equal ratings, names, and recall of the similar members."""
 
 from __future__ import annotations
 
@@ -7,8 +7,8 @@ from types import SimpleNamespace
 import pytest
 
 from reviewlens.operators import recommend as ops
-from reviewlens.plans import recommend
-from tests.conftest import data_dir
+from reviewlens.plans import recommend, social
+from tests.conftest import data_dir, duck_rows
 
 
 @pytest.mark.parametrize("block_rows", [7, 2048])
@@ -39,3 +39,24 @@ def test_named_recommendations_and_best_picks(spark):
     expected = sorted((rating, user, business) for user, (rating, business) in best.items())[:20]
     picks = ops.top_recommendation_per_user(spark.read.parquet(f"{run.folder}/recommendations")).collect()
     assert [(-r["rating"], r["user_id"], r["business_id"]) for r in picks] == expected
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_similar_members_are_right_and_nearly_complete(spark, folder):
+    path = data_dir(folder)
+    _, rows = duck_rows(path, social.FRIEND_RECOMMENDATIONS_SQL)
+    exact, names = {}, {}
+    for a, b, name, similarity in rows:
+        exact.setdefault(a, {})[b], names[b] = similarity, name
+    found = {}
+    for r in social.similar_members(spark, path).collect():
+        assert abs(exact[r["user_id"]][r["similar_user_id"]] - r["similarity"]) < 2e-6
+        assert names[r["similar_user_id"]] == r["similar_user_name"]
+        found.setdefault(r["user_id"], []).append(r["similarity"])
+    places = filled = 0
+    for member, others in exact.items():
+        best = sorted(others.values(), reverse=True)[:20]
+        places += len(best)
+        assert len(found.get(member, [])) <= 20
+        filled += sum(s >= best[-1] - 2e-6 for s in found.get(member, []))
+    assert filled >= 0.9 * places
