@@ -7,6 +7,7 @@ request exactly).
 from __future__ import annotations
 
 import sys
+from functools import reduce
 import math
 
 import numpy as np
@@ -20,6 +21,7 @@ from reviewlens.functions.blocks import paired_blocks
 from reviewlens.functions.ranking import top_k_per_group
 from reviewlens.functions.skew import chunked_join
 from reviewlens.functions.text import letter_tokens
+from reviewlens.session import ensure_checkpoint_dir, run_folder
 
 # The Pandas functions below run in Python workers; shipping them by value
 # means executors need no copy of this package.
@@ -27,6 +29,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 EARTH_RADIUS_KM = 6371.0088
 DEFAULT_RADIUS_KM = 5.0
+WIDEN = 10.0
 # Finest grid cell edge, in km of chord length; level L has edges FINEST * 2^L.
 FINEST_CELL_KM = 0.5
 GRID_LEVELS = 16  # 0.5 km * 2^15 exceeds the Earth's diameter: the top level holds everything
@@ -131,14 +134,15 @@ def nearby_businesses(
     special-case, and matched through a multi-level grid (see ``_within``);
     the exact haversine distance filters and ranks the candidates.
 
-    The search runs in two steps. Every request first looks within
+    The search widens step by step. Every request first looks within
     ``probe_km`` (or its radius, if smaller). A request that finds at least k
-    businesses there already has its exact answer, because its k-th nearest
-    business cannot be farther than the k-th one found. Only the other
-    requests search their full radius. In a dense city this keeps each
-    request's candidates to its immediate surroundings.
+    businesses there has its exact answer, because its k-th nearest business
+    cannot be farther than the k-th one found. Only the others look again,
+    ``WIDEN`` times as far, up to their radius. In a dense city, and for a wide
+    radius, that keeps a request's candidates to its surroundings.
     """
-    cells = _business_cells(business)
+    ensure_checkpoint_dir(requests.sparkSession)
+    cells = _business_cells(business).checkpoint(eager=True)
     rx, ry, rz = _unit_vector("latitude", "longitude")
     radius = F.coalesce(F.col("radius_km"), F.lit(default_radius_km))
     r = distinct_requests(requests).where(_valid_point()).select(
@@ -147,14 +151,20 @@ def nearby_businesses(
         radius.alias("radius"),
         rx.alias("_x"), ry.alias("_y"), rz.alias("_z"),
     )
-    probed = r.withColumn("_reach", F.least(F.col("radius"), F.lit(probe_km)))
-    near = _within(probed, cells, "_reach")
-    found = near.groupBy("request_id").agg(F.count(F.lit(1)).alias("_found"))
-    settled = probed.join(found, "request_id", "left").where(
-        (F.coalesce(F.col("_found"), F.lit(0)) >= k) | (F.col("radius") <= F.lit(probe_km))
-    ).select("request_id")
-    rest = r.join(settled, "request_id", "left_anti").withColumn("_reach", F.col("radius"))
-    cand = near.join(settled, "request_id", "left_semi").unionByName(_within(rest, cells, "_reach"))
+    pending = r.checkpoint(eager=True)
+    farthest, reach, answers = pending.agg(F.max("radius")).first()[0] or 0.0, probe_km, []
+    while True:
+        near = _within(pending.withColumn("_reach", F.least("radius", F.lit(reach))), cells, "_reach").checkpoint(eager=True)
+        if reach >= farthest:
+            answers.append(near)
+            break
+        enough = near.groupBy("request_id").agg(F.count(F.lit(1)).alias("_found")).where(F.col("_found") >= k)
+        small = pending.where(F.col("radius") <= reach).select("request_id")
+        settled = enough.select("request_id").unionByName(small).distinct()
+        answers.append(near.join(settled, "request_id", "left_semi"))
+        pending = pending.join(settled, "request_id", "left_anti").checkpoint(eager=True)
+        reach *= WIDEN
+    cand = reduce(DataFrame.unionByName, answers)
     return top_k_per_group(
         cand, ["request_id"], [F.col("distance_km").asc(), F.col("business_id").asc()], k
     ).select("request_id", "business_id", "distance_km", F.col("rank").cast("int"))
@@ -225,25 +235,30 @@ def embedding_search(
 def keyword_search(requests: DataFrame, business: DataFrame, k: int = 5) -> DataFrame:
     """Top-k businesses per request by the number of query words found in name and categories.
 
-    Words are lower-cased runs of Unicode letters. Requests are matched to
-    businesses through an equi-join on the word (chunked, since a common word
-    pairs many requests with many businesses), and scores are counted per
-    (request, business) with partial aggregation.
+    Words are lower-cased runs of Unicode letters. Every distinct set of query
+    words is searched once, by an equi-join on the word (chunked, since a
+    common word is in many sets and businesses), and its requests share the
+    answer.
     """
-    q_terms = distinct_requests(requests).select(
-        "request_id", F.explode(F.array_distinct(letter_tokens(F.col("query_text")))).alias("term")
+    asked = distinct_requests(requests).select(
+        "request_id", F.array_join(F.array_sort(F.array_distinct(letter_tokens(F.col("query_text")))), " ").alias("words")
     )
+    q_terms = asked.select("words").distinct().select("words", F.explode(F.split("words", " ")).alias("term"))
     text = F.concat_ws(" ", F.col("name"), F.col("categories"))
     b_terms = business.select(
         "business_id", "stars", F.explode(F.array_distinct(letter_tokens(text))).alias("term")
     )
     scores = (
-        chunked_join(q_terms, b_terms, "term", "request_id", "business_id")
-        .groupBy("request_id", "business_id", "stars")
+        chunked_join(q_terms, b_terms, "term", "words", "business_id")
+        .groupBy("words", "business_id", "stars")
         .agg(F.count(F.lit(1)).alias("score"))
     )
     order = [F.col("score").desc(), F.col("stars").desc_nulls_last(), F.col("business_id").asc()]
-    return top_k_per_group(scores, ["request_id"], order, k).select(
+    best = top_k_per_group(scores, ["words"], order, k)
+    # Read back from files, so that Spark can split the requests of a very common query.
+    folder = run_folder(requests.sparkSession, "keyword_search")
+    best.write.parquet(folder)
+    return asked.join(requests.sparkSession.read.schema(best.schema).parquet(folder), "words").select(
         "request_id", "business_id", F.col("score").cast("bigint"), F.col("rank").cast("int")
     )
 
