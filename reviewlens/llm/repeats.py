@@ -6,11 +6,13 @@ n-gram with the smallest code in each window. Two copies of a passage of
 ``PASSAGE`` words choose the same places, so at least one kept suffix begins
 early enough in both to share its next ``SHARED`` words.
 
-A suffix is sorted by the code of those words and by what follows. Neighbours
-from different documents are then compared word by word to the left and right,
-by 8-bit codes of the ``AROUND`` words on either side; longer passages have
-several suffixes, whose spans are joined. An end may reach a word too far once
-in 256 cases.
+Each run of ``PASSAGE`` words is tied to the one suffix it chose. Its code is made
+of the code of the shared words and of 8-bit codes of the words around them, so
+equal runs are found among the suffixes that share those words. Suffixes are
+sorted by them; a partition compares the runs of the suffixes it holds all of.
+Suffixes at its borders and very common ones may have equals in any partition, so
+their runs are grouped over all of them. Spans are the runs that several
+documents have, joined. An end may reach a word too far once in 256 cases.
 
 Cases: texts that are null or shorter than a passage have none; repetition
 within one document does not count, and rows with the same id are one document;
@@ -26,41 +28,43 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reviewlens.llm.groups import whole_groups
+from reviewlens.llm.groups import group_bounds, whole_groups
 from reviewlens.llm.storage import read_table, written
 from reviewlens.llm.words import BASE, mix, sequence_codes, sequence_starts, small_batches, split_words
 
 PASSAGE = 50
 WINDOW = 16
 SHARED = PASSAGE - WINDOW + 1
-AROUND = WINDOW
+AROUND = WINDOW - 1
 GRAM = 8
+COMMON = 100_000  # suffixes with the same shared words that one task still compares
 SUFFIX = "key long, around binary, doc_id long, at int"
-SPAN = "doc_id long, start int, end int, earlier boolean, edge boolean, key long, around binary, at int"
+SPAN = "doc_id long, start int, end int, earlier boolean, run long"
 
 
 def suffixes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Text, word position, code and surroundings of each kept suffix.
 
     Surroundings are the codes of the words after the shared ones, then those
-    before the suffix, nearest first; 0 stands beyond the text.
+    before the suffix, nearest first, then how many words before the suffix the
+    first run that chose it begins, and how many runs did.
     """
     words = split_words(texts)
     windows = sequence_starts(words.first, PASSAGE)
     if not len(windows):
-        return (np.zeros(0, int),) * 3 + (np.zeros((0, 2 * AROUND), np.uint8),)
+        return (np.zeros(0, int),) * 3 + (np.zeros((0, 2 * AROUND + 2), np.uint8),)
     grams = np.lib.stride_tricks.sliding_window_view(sequence_codes(words.code, GRAM), WINDOW)
-    kept = np.unique(windows + grams.argmin(axis=1)[windows])
+    kept, first, runs = np.unique(windows + grams.argmin(axis=1)[windows], return_index=True, return_counts=True)
     key = np.zeros(len(kept), dtype=np.uint64)
     for j in range(SHARED):
         key = key * np.uint64(BASE) + words.code[kept + j]
     text = np.searchsorted(words.first, kept, side="right") - 1
-    small = np.maximum(words.code >> np.uint64(56), 1).astype(np.uint8)
+    small = (words.code >> np.uint64(56)).astype(np.uint8)
     step = np.arange(AROUND)
     after, before = kept[:, None] + SHARED + step, kept[:, None] - 1 - step
     around = np.concatenate([
-        np.where(after < words.first[text + 1][:, None], small[np.minimum(after, len(small) - 1)], 0),
-        np.where(before >= words.first[text][:, None], small[np.maximum(before, 0)], 0),
+        small[np.minimum(after, len(small) - 1)], small[np.maximum(before, 0)],
+        (kept - windows[first])[:, None], runs[:, None],
     ], axis=1)
     return text, kept - words.first[text], mix(key).view(np.int64), around.astype(np.uint8)
 
@@ -71,7 +75,7 @@ def _keep_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         for part in small_batches(batch.column("text"), 1 << 20):
             text, at, key, around = suffixes(part)
             ids = batch.column("doc_id").to_numpy(zero_copy_only=False)[done + text]
-            offsets = pa.array(np.arange(len(at) + 1) * 2 * AROUND, pa.int32())
+            offsets = pa.array(np.arange(len(at) + 1) * around.shape[1], pa.int32())
             packed = pa.Array.from_buffers(pa.binary(), len(at), [None, offsets.buffers()[1], pa.py_buffer(around.tobytes())])
             yield pa.RecordBatch.from_arrays(
                 [pa.array(key, pa.int64()), packed, pa.array(ids, pa.int64()), pa.array(at, pa.int32())],
@@ -80,76 +84,77 @@ def _keep_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             done += len(part)
 
 
-def _common(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """How many leading values of each row agree."""
-    return np.cumprod((a == b) & (a != 0), axis=1, dtype=np.uint8).sum(axis=1)
-
-
-def _matches(key: np.ndarray, doc: np.ndarray, around: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each suffix the words before and after its shared ones that a passage covers (-1: none),
-    and whether a document with a smaller id has it too."""
-    n = len(key)
-    before, after, earlier = np.full(n, -1), np.full(n, -1), np.zeros(n, dtype=bool)
-    close = around[:, AROUND : AROUND + 8].copy().view(">u8").ravel()
-    for order in (np.arange(n), np.lexsort((doc, close, key))):
-        k, d = key[order], doc[order]
-        new = np.flatnonzero(np.concatenate([[True], (k[1:] != k[:-1]) | (d[1:] != d[:-1])]))
-        run = np.cumsum(np.bincount(new, minlength=n)) - 1
-        for other in (new[run] - 1, np.append(new, n)[run + 1]):  # nearest rows of other documents
-            i = np.flatnonzero((other >= 0) & (other < n))
-            i = i[k[i] == k[other[i]]]
-            a, b = order[i], order[other[i]]
-            left = _common(around[a, AROUND:], around[b, AROUND:])
-            right = _common(around[a, :AROUND], around[b, :AROUND])
-            long = left + SHARED + right >= PASSAGE
-            a, b = a[long], b[long]
-            before[a], after[a] = np.maximum(before[a], left[long]), np.maximum(after[a], right[long])
-            earlier[a] |= doc[b] < doc[a]
-    return before, after, earlier
-
-
-def _compare(edges: bool):
-    """Compare sorted suffixes within a partition.
-
-    With ``edges``, the first and last suffixes are passed on as well, since
-    their neighbours may be in the next partition.
-    """
+def _runs(key: np.ndarray, around: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each run that chose one of the suffixes: which suffix, how many words before it the run begins, and its code."""
+    codes = np.zeros((2, AROUND + 1, len(key)), dtype=np.uint64)  # of the nearest 0, 1, ... words after and before
+    for j in range(AROUND):
+        for side in (0, 1):
+            codes[side, j + 1] = codes[side, j] * np.uint64(BASE) + around[:, side * AROUND + j] + np.uint64(1)
+    count = around[:, -1].astype(int)
+    suffix = np.repeat(np.arange(len(key)), count)
+    lead = around[suffix, -2] - (np.arange(len(suffix)) - np.repeat(np.cumsum(count) - count, count))
+    before, after = mix(codes[1, lead, suffix] + lead.astype(np.uint64)), codes[0, AROUND - lead, suffix]
+    return suffix, lead, mix(key.view(np.uint64)[suffix] + mix(before + after)).view(np.int64)
+
+
+def _rows(doc: np.ndarray, start: np.ndarray, end: np.ndarray, earlier: np.ndarray | None, run: np.ndarray | None) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [
+            pa.array(doc, pa.int64()), pa.array(start, pa.int32()), pa.array(end, pa.int32()),
+            pa.nulls(len(doc), pa.bool_()) if earlier is None else pa.array(earlier),
+            pa.nulls(len(doc), pa.int64()) if run is None else pa.array(run),
+        ],
+        ["doc_id", "start", "end", "earlier", "run"],
+    )
+
+
+def _spans(key: np.ndarray, doc: np.ndarray, at: np.ndarray, around: np.ndarray) -> pa.RecordBatch:
+    """Spans of the runs that several documents have, from all suffixes of each key."""
+    suffix, lead, run = _runs(key, around)
+    order = np.argsort(run)
+    bounds, d = group_bounds(run[order]), doc[suffix[order]]
+    size, first = np.diff(bounds), bounds[:-1]
+    least, repeated = np.empty(len(run), np.int64), np.empty(len(run), bool)
+    least[order] = np.repeat(np.minimum.reduceat(d, first), size)
+    repeated[order] = np.repeat(np.maximum.reduceat(d, first), size) != least[order]
+    earlier = doc[suffix] > least
+    suffix, start, earlier = suffix[repeated], (at[suffix] - lead)[repeated], earlier[repeated]
+    n = len(suffix)
+    new = (np.diff(suffix) != 0) | (np.diff(start) != 1) | (earlier[1:] != earlier[:-1])
+    head, tail = np.append(True, new)[:n], np.append(new, True)[:n]
+    return _rows(doc[suffix[head]], start[head], start[tail] + PASSAGE, earlier[head], None)
 
-    def spans(table: pa.Table, edge: np.ndarray) -> pa.RecordBatch:
+
+def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Spans from the sorted suffixes of a partition, and single runs, with their codes, of those that may have equals elsewhere."""
+
+    def compare(table: pa.Table, first: bool, last: bool) -> Iterator[pa.RecordBatch]:
         key, doc, at = (table[c].to_numpy() for c in ("key", "doc_id", "at"))
         around = np.frombuffer(b"".join(table["around"].to_pylist()), np.uint8).reshape(len(key), -1)
-        before, after, earlier = _matches(key, doc, around)
-        out = np.flatnonzero((before >= 0) | edge)
-        found = before[out] >= 0
-        return pa.RecordBatch.from_arrays(
-            [
-                pa.array(doc[out]), pa.array(np.where(found, at[out] - before[out], 0), pa.int32()),
-                pa.array(np.where(found, at[out] + SHARED + after[out], 0), pa.int32()), pa.array(earlier[out]),
-                pa.array(edge[out]), pa.array(key[out]),
-                pa.array([x.tobytes() if e else None for x, e in zip(around[out], edge[out])], pa.binary()), pa.array(at[out], pa.int32()),
-            ],
-            ["doc_id", "start", "end", "earlier", "edge", "key", "around", "at"],
-        )
-
-    def edge_rows(table: pa.Table, first: bool, last: bool) -> np.ndarray:
-        key, doc = table["key"].to_numpy(), table["doc_id"].to_numpy()
-        edge = np.zeros(len(key), dtype=bool)
-        for wanted, i in ((first, 0), (last, -1)):
-            if edges and wanted:
-                edge |= (key == key[i]) & (doc == doc[i])
-        return edge
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, first = None, True
-        for table in whole_groups(batches, "key"):
-            if held is not None:
-                yield spans(held, edge_rows(held, first, False))
-                first = False
-            held = table
+        bounds = group_bounds(key)
+        size, begin = np.diff(bounds), bounds[:-1]
+        open_ = size > COMMON
+        open_[0] |= first
+        open_[-1] |= last
+        several = np.minimum.reduceat(doc, begin) != np.maximum.reduceat(doc, begin)
+        here = np.flatnonzero(np.repeat(several & ~open_, size))
+        if len(here):
+            yield _spans(key[here], doc[here], at[here], around[here])
+        elsewhere = np.flatnonzero(np.repeat(open_, size))
+        for i in range(0, len(elsewhere), COMMON):
+            part = elsewhere[i : i + COMMON]
+            suffix, lead, run = _runs(key[part], around[part])
+            start = at[part][suffix] - lead
+            yield _rows(doc[part][suffix], start, start + PASSAGE, None, run)
+
+    held, first = None, True
+    for table in whole_groups(batches, "key"):
         if held is not None:
-            yield spans(held, edge_rows(held, first, True))
-
-    return compare
+            yield from compare(held, first, False)
+            first = False
+        held = table
+    if held is not None:
+        yield from compare(held, first, True)
 
 
 def repeated_passages(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -159,11 +164,13 @@ def repeated_passages(documents: DataFrame, doc_id: str = "doc_id", text: str =
     dropping those spans leaves at least one copy of each passage.
     """
     documents = documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))
-    order = ["key", "around", "doc_id", "at"]
-    kept = documents.where(F.col("doc_id").isNotNull()).mapInArrow(_keep_suffixes, SUFFIX).orderBy(*order)
-    found = written(kept.mapInArrow(_compare(edges=True), SPAN), "spans")
-    across = found.where("edge").select(*order).repartition("key").sortWithinPartitions(*order)
-    spans = found.unionByName(across.mapInArrow(_compare(edges=False), SPAN)).where(F.col("end") > 0)
+    kept = documents.where(F.col("doc_id").isNotNull()).mapInArrow(_keep_suffixes, SUFFIX).orderBy("key", "doc_id", "at")
+    found = written(kept.mapInArrow(_compare, SPAN), "spans")
+    runs = found.where("run is not null")
+    # Written, since Spark can split a common run in a join with a table, but not with an aggregate.
+    held = written(runs.groupBy("run").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).where("least < most"), "runs")
+    across = runs.join(held, "run").select("doc_id", "start", "end", (F.col("doc_id") > F.col("least")).alias("earlier"))
+    spans = found.where("run is null").select("doc_id", "start", "end", "earlier").unionByName(across)
     by_start = Window.partitionBy("doc_id").orderBy("start", "end")
     reach = F.max("end").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
     part = F.sum(F.when(F.col("start") <= F.col("reach"), 0).otherwise(1)).over(by_start.rowsBetween(Window.unboundedPreceding, 0))

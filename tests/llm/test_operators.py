@@ -80,6 +80,35 @@ def test_repeated_passages_across_documents_only(spark):
     assert rows == {(6, 0, 300, False), (7, 0, 300, True), (9, 70, 130, False), (10, 0, 60, True)}
 
 
+def words_in_repeats(texts):
+    """(document, word) of every run of 50 words that several documents have, from all runs."""
+    having = {}
+    for i, text in enumerate(texts):
+        w = text.split()
+        for s in range(len(w) - 49):
+            having.setdefault(tuple(w[s : s + 50]), []).append((i, s))
+    return {(i, s + j) for places in having.values() if len({i for i, _ in places}) > 1 for i, s in places for j in range(50)}
+
+
+@pytest.mark.parametrize("common", [repeats.COMMON, 5])
+def test_passages_around_a_notice_that_many_documents_have(spark, monkeypatch, common):
+    monkeypatch.setattr(repeats, "COMMON", common)
+    notice, left, right = words(45, 50), words(12, 51).split(), words(12, 52).split()
+    texts = []
+    for i in range(300):
+        # Pairs of documents share up to 12 words before and after the notice, others only on one side.
+        before, after = {7: (10, 0), 207: (10, 0), 90: (3, 3), 250: (3, 3), 91: (4, 0), 92: (0, 4)}.get(i, (0, 0))
+        head, tail = [words(20, 1000 + i), *left[12 - before :]], [*right[:after], words(20, 2000 + i)]
+        texts.append(" ".join([*head, notice, *tail] if i % 3 == 0 or before or after else [*head, *tail]))
+    many = spark.newSession()
+    many.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    many.conf.set("spark.sql.shuffle.partitions", "40")
+    found = repeats.repeated_passages(documents(many, texts)).collect()
+    marked, true = {(r.doc_id, k) for r in found for k in range(r.start, r.end)}, words_in_repeats(texts)
+    assert {i for i, _ in true} == {7, 207, 90, 250}
+    assert true <= marked and len(marked - true) <= 0.02 * len(true) + 2
+
+
 def test_secrets_by_owner(spark):
     shared, own = "AKIA" + "EXAMPLE" * 2, "Zk3" * 10  # made up for the test
     texts = [f"key {shared} end" for _ in range(5)] + [f"é password = {own}", f"id {own[::-1]}x", None, "", "token: short"]
