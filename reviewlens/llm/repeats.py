@@ -9,10 +9,10 @@ early enough in both to share its next ``SHARED`` words.
 Each run of ``PASSAGE`` words is tied to the one suffix it chose. Its code is made
 of the code of the shared words and of 8-bit codes of the words around them, so
 equal runs are found among the suffixes that share those words. Suffixes are
-sorted by them; a partition compares the runs of the suffixes it holds all of.
-Suffixes at its borders and very common ones may have equals in any partition, so
-their runs are grouped over all of them. Spans are the runs that several
-documents have, joined. An end may reach a word too far once in 256 cases.
+sorted by them, and each partition compares the runs of its own. Those of suffixes
+at its borders, and of very common ones, may have equals elsewhere too: the first
+copy of each such run in a partition is then compared with those of the others.
+Spans are the runs that several documents have, joined. An end may reach a word too far once in 256 cases.
 
 Cases: texts that are null or shorter than a passage have none; repetition
 within one document does not count, and rows with the same id are one document;
@@ -39,7 +39,7 @@ AROUND = WINDOW - 1
 GRAM = 8
 COMMON = 100_000  # suffixes with the same shared words that one task still compares
 SUFFIX = "key long, around binary, doc_id long, at int"
-SPAN = "doc_id long, start int, end int, earlier boolean, run long"
+SPAN = "doc_id long, start int, end int, earlier boolean, several boolean, run long"
 
 
 def suffixes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -97,55 +97,52 @@ def _runs(key: np.ndarray, around: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return suffix, lead, mix(key.view(np.uint64)[suffix] + mix(before + after)).view(np.int64)
 
 
-def _rows(doc: np.ndarray, start: np.ndarray, end: np.ndarray, earlier: np.ndarray | None, run: np.ndarray | None) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays(
-        [
-            pa.array(doc, pa.int64()), pa.array(start, pa.int32()), pa.array(end, pa.int32()),
-            pa.nulls(len(doc), pa.bool_()) if earlier is None else pa.array(earlier),
-            pa.nulls(len(doc), pa.int64()) if run is None else pa.array(run),
-        ],
-        ["doc_id", "start", "end", "earlier", "run"],
-    )
-
+def _spans(key: np.ndarray, doc: np.ndarray, at: np.ndarray, around: np.ndarray, whole: bool) -> pa.RecordBatch:
+    """Spans of the runs that several documents have.
 
-def _spans(key: np.ndarray, doc: np.ndarray, at: np.ndarray, around: np.ndarray) -> pa.RecordBatch:
-    """Spans of the runs that several documents have, from all suffixes of each key."""
+    Unless these are the ``whole`` suffixes of their keys, runs of which no
+    smaller id is here stand alone, with their code and whether ``several``
+    documents here have them.
+    """
     suffix, lead, run = _runs(key, around)
+    start, doc = at[suffix] - lead, doc[suffix]
     order = np.argsort(run)
-    bounds, d = group_bounds(run[order]), doc[suffix[order]]
+    bounds, d = group_bounds(run[order]), doc[order]
     size, first = np.diff(bounds), bounds[:-1]
-    least, repeated = np.empty(len(run), np.int64), np.empty(len(run), bool)
+    least, most = np.empty_like(doc), np.empty_like(doc)
     least[order] = np.repeat(np.minimum.reduceat(d, first), size)
-    repeated[order] = np.repeat(np.maximum.reduceat(d, first), size) != least[order]
-    earlier = doc[suffix] > least
-    suffix, start, earlier = suffix[repeated], (at[suffix] - lead)[repeated], earlier[repeated]
-    n = len(suffix)
-    new = (np.diff(suffix) != 0) | (np.diff(start) != 1) | (earlier[1:] != earlier[:-1])
-    head, tail = np.append(True, new)[:n], np.append(new, True)[:n]
-    return _rows(doc[suffix[head]], start[head], start[tail] + PASSAGE, earlier[head], None)
+    most[order] = np.repeat(np.maximum.reduceat(d, first), size)
+    earlier, several = doc > least, most > least
+    alone = ~earlier & (not whole)
+    kept = np.flatnonzero(several | alone)
+    a, b = kept[:-1], kept[1:]
+    new = (suffix[a] != suffix[b]) | (b != a + 1) | (earlier[a] != earlier[b]) | alone[b]
+    head, tail = kept[np.append(True, new)[: len(kept)]], kept[np.append(new, True)[: len(kept)]]
+    return pa.RecordBatch.from_arrays(
+        [
+            pa.array(doc[head]), pa.array(start[head], pa.int32()), pa.array(start[tail] + PASSAGE, pa.int32()),
+            pa.array(earlier[head]), pa.array(several[head]), pa.array(run[head], mask=~alone[head]),
+        ],
+        ["doc_id", "start", "end", "earlier", "several", "run"],
+    )
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Spans from the sorted suffixes of a partition, and single runs, with their codes, of those that may have equals elsewhere."""
+    """Spans from the sorted suffixes of a partition."""
 
     def compare(table: pa.Table, first: bool, last: bool) -> Iterator[pa.RecordBatch]:
         key, doc, at = (table[c].to_numpy() for c in ("key", "doc_id", "at"))
         around = np.frombuffer(b"".join(table["around"].to_pylist()), np.uint8).reshape(len(key), -1)
         bounds = group_bounds(key)
         size, begin = np.diff(bounds), bounds[:-1]
-        open_ = size > COMMON
-        open_[0] |= first
-        open_[-1] |= last
-        several = np.minimum.reduceat(doc, begin) != np.maximum.reduceat(doc, begin)
-        here = np.flatnonzero(np.repeat(several & ~open_, size))
-        if len(here):
-            yield _spans(key[here], doc[here], at[here], around[here])
-        elsewhere = np.flatnonzero(np.repeat(open_, size))
-        for i in range(0, len(elsewhere), COMMON):
-            part = elsewhere[i : i + COMMON]
-            suffix, lead, run = _runs(key[part], around[part])
-            start = at[part][suffix] - lead
-            yield _rows(doc[part][suffix], start, start + PASSAGE, None, run)
+        beyond = size > COMMON
+        beyond[0] |= first
+        beyond[-1] |= last
+        repeated = np.minimum.reduceat(doc, begin) != np.maximum.reduceat(doc, begin)
+        here, partly = (np.flatnonzero(np.repeat(x, size)) for x in (repeated & ~beyond, beyond))
+        parts = [(here, True)] if len(here) else []
+        for i, whole in parts + [(partly[k : k + COMMON], False) for k in range(0, len(partly), COMMON)]:
+            yield _spans(key[i], doc[i], at[i], around[i], whole)
 
     held, first = None, True
     for table in whole_groups(batches, "key"):
@@ -160,25 +157,33 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def repeated_passages(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """(doc_id, start, end, earlier): word spans of passages that other documents have too.
 
-    ``earlier`` tells that a document with a smaller id has the passage, so that
-    dropping those spans leaves at least one copy of each passage.
+    Spans do not overlap. ``earlier`` tells that documents with smaller ids have
+    all of the span's passages. Words that also belong to a passage that no
+    smaller id has are in a span of their own, so that dropping the ``earlier``
+    spans leaves the first copy of each passage whole.
     """
     documents = documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))
     kept = documents.where(F.col("doc_id").isNotNull()).mapInArrow(_keep_suffixes, SUFFIX).orderBy("key", "doc_id", "at")
     found = written(kept.mapInArrow(_compare, SPAN), "spans")
     runs = found.where("run is not null")
+    firsts = runs.groupBy("run").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most"), F.max("several").alias("copied"))
     # Written, since Spark can split a common run in a join with a table, but not with an aggregate.
-    held = written(runs.groupBy("run").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).where("least < most"), "runs")
-    across = runs.join(held, "run").select("doc_id", "start", "end", (F.col("doc_id") > F.col("least")).alias("earlier"))
+    firsts = written(firsts.where("copied or least < most").select("run", "least"), "runs")
+    across = runs.join(firsts, "run").select("doc_id", "start", "end", (F.col("doc_id") > F.col("least")).alias("earlier"))
     spans = found.where("run is null").select("doc_id", "start", "end", "earlier").unionByName(across)
-    by_start = Window.partitionBy("doc_id").orderBy("start", "end")
-    reach = F.max("end").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
-    part = F.sum(F.when(F.col("start") <= F.col("reach"), 0).otherwise(1)).over(by_start.rowsBetween(Window.unboundedPreceding, 0))
+    # Along each document, how many first and later copies cover a word; first ones win.
+    by_place = Window.partitionBy("doc_id").orderBy("place")
+    step = lambda place, n: F.struct(
+        F.col(place).alias("place"), F.when(F.col("earlier"), 0).otherwise(n).alias("first"), F.when(F.col("earlier"), n).otherwise(0).alias("later")
+    )
+    state = F.when(F.sum("first").over(by_place) > 0, False).when(F.sum("later").over(by_place) > 0, True)
     return (
-        spans.select("doc_id", "start", "end", "earlier", reach.alias("reach")).withColumn("part", part)
-        .groupBy("doc_id", "part")
-        .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.max("earlier").alias("earlier"))
-        .drop("part")
+        spans.select("doc_id", F.inline(F.array(step("start", 1), step("end", -1))))
+        .select("doc_id", "place", state.alias("earlier"))
+        .withColumn("before", F.lag("earlier").over(by_place))
+        .where(~F.col("earlier").eqNullSafe(F.col("before")))
+        .select("doc_id", F.col("place").alias("start"), F.lead("place").over(by_place).alias("end"), "earlier")
+        .where("earlier is not null")
     )
 
 

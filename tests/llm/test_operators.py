@@ -109,6 +109,16 @@ def test_passages_around_a_notice_that_many_documents_have(spark, monkeypatch, c
     assert true <= marked and len(marked - true) <= 0.02 * len(true) + 2
 
 
+def test_dropping_later_copies_leaves_the_first_of_each_passage(spark):
+    p, q, r = words(60, 60), words(70, 61), words(80, 62).split()
+    texts = [words(20, 63), p, f"{p} {q}", q, " ".join(r[:60]), " ".join(r), " ".join(r[20:])]
+    found = {(x.doc_id, x.start, x.end, x.earlier) for x in repeats.repeated_passages(documents(spark, texts)).collect()}
+    assert found == {
+        (1, 0, 60, False), (2, 0, 60, True), (2, 60, 130, False), (3, 0, 70, True),
+        (4, 0, 60, False), (5, 0, 20, True), (5, 20, 80, False), (6, 0, 60, True),
+    }
+
+
 def test_secrets_by_owner(spark):
     shared, own = "AKIA" + "EXAMPLE" * 2, "Zk3" * 10  # made up for the test
     texts = [f"key {shared} end" for _ in range(5)] + [f"é password = {own}", f"id {own[::-1]}x", None, "", "token: short"]
