@@ -4,8 +4,9 @@ Patterns find assignments of passwords and keys, access keys, long hexadecimal
 strings and, as further candidates, long strings that mix letters and digits.
 The hash of every candidate's value is counted over the whole corpus: in how
 many repositories it stands, and under how many owners. A value that several
-owners share is an example that people copy. One that a single owner has looks
-live, and only such values are reported of the further candidates.
+owners share is an example that people copy, and so is one that stands in very
+many repositories, even of one owner. One that a single owner has in a few places
+looks live, and only such values are reported of the further candidates.
 
 Patterns first run over Arrow memory as a filter, so that only texts with a
 match become Python strings. Places are in code points, ends exclusive.
@@ -77,12 +78,13 @@ def _candidates(text: Column) -> Column:
 
 
 def document_candidates(
-    documents: DataFrame, owner: str = "source", repository: str = "doc_id", copied_by: int = 3
+    documents: DataFrame, owner: str = "source", repository: str = "doc_id", copied_by: int = 3, copied_in: int = 20
 ) -> DataFrame:
     """(doc_id, secrets) of each document: structs kind, start, end and copied.
 
-    ``copied`` tells that at least ``copied_by`` owners have the value; "owned"
-    candidates are kept only if a single owner has them.
+    ``copied`` tells that at least ``copied_by`` owners or ``copied_in``
+    repositories have the value; "owned" candidates are kept only if a single
+    owner has them and they are not copied.
     """
     found = written(
         documents.select(
@@ -95,15 +97,18 @@ def document_candidates(
     shared = written(held.where("owners > 1 or repositories > 1"), "shared")
     known = (
         values.select("doc_id", "value").join(shared, "value")
-        .groupBy("doc_id").agg(F.collect_set(F.struct("value", "owners")).alias("known"))
+        .groupBy("doc_id").agg(F.collect_set(F.struct("value", "owners", "repositories")).alias("known"))
     )
 
-    def owners(x: Column) -> Column:
-        return F.coalesce(F.get(F.filter("known", lambda k: k["value"] == x["value"]), F.lit(0))["owners"], F.lit(1))
+    def count(x: Column, of: str) -> Column:
+        return F.coalesce(F.get(F.filter("known", lambda k: k["value"] == x["value"]), F.lit(0))[of], F.lit(1))
 
-    judged = F.transform("found", lambda x: F.struct(x["kind"].alias("kind"), x["start"].alias("start"), x["end"].alias("end"), owners(x).alias("owners")))
-    kept = F.filter(judged, lambda x: (x["kind"] != "owned") | (x["owners"] <= 1))
-    secrets = F.transform(kept, lambda x: F.struct(x["kind"], x["start"], x["end"], (x["owners"] >= copied_by).alias("copied")))
+    judged = F.transform("found", lambda x: F.struct(
+        x["kind"].alias("kind"), x["start"].alias("start"), x["end"].alias("end"), (count(x, "owners") <= 1).alias("single"),
+        ((count(x, "owners") >= copied_by) | (count(x, "repositories") >= copied_in)).alias("copied"),
+    ))
+    kept = F.filter(judged, lambda x: (x["kind"] != "owned") | (x["single"] & ~x["copied"]))
+    secrets = F.transform(kept, lambda x: F.struct(x["kind"], x["start"], x["end"], x["copied"].alias("copied")))
     return found.join(known, "doc_id", "left").select("doc_id", secrets.alias("secrets"))
 
 

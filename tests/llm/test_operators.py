@@ -130,6 +130,17 @@ def test_secrets_by_owner(spark):
     assert hidden[0] == texts[0] and hidden[5] == "é <secret>" and hidden[7] is None
 
 
+def test_values_in_very_many_documents_of_one_owner_are_copied(spark):
+    key, path, own = "AKIA" + "SAMPLE" * 2, "docs/v2/" + "guide" * 5, "Qw7" * 10  # made up for the test
+    texts = [f"key {key} see {path}" if i % 4 == 0 else None for i in range(100)] + [f"token = {own}", None, None, None] * 3
+    docs = documents(spark, texts)
+    found = by_id(secrets.document_candidates(docs), "secrets")
+    assert [(s.kind, s.copied) for s in found[0]] == [("access", True)]
+    assert [(s.kind, s.copied) for s in found[100]] == [("assign", False)]
+    hidden = by_id(secrets.without_secrets(docs), "text")
+    assert hidden[0] == texts[0] and hidden[100] == "<secret>"
+
+
 def test_url_rules_nest(spark):
     pages = [None, "no url", "http://A.Example.com/en/x?q", "http://www.example.com/en/", "http://badexample.com/en/", "x://b.net/es/", "x://net", "x://q.org/"]
     table = spark.createDataFrame(list(enumerate(pages)), "page_id long, url string")
