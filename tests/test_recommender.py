@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import random
 from types import SimpleNamespace
 
 import pytest
 
 from reviewlens.operators import recommend as ops
+from reviewlens.operators import social as social_ops
 from reviewlens.plans import recommend, social
 from tests.conftest import data_dir, duck_rows
 
@@ -60,3 +62,19 @@ def test_similar_members_are_right_and_nearly_complete(spark, folder):
         assert len(found.get(member, [])) <= 20
         filled += sum(s >= best[-1] - 2e-6 for s in found.get(member, []))
     assert filled >= 0.9 * places
+
+
+def test_similar_members_who_share_only_busy_businesses(spark):
+    rng = random.Random(7)
+    rows = [(f"u{u:03}", f"b{b}", float(rng.randint(1, 5))) for u in range(120) for b in rng.sample(range(12), rng.choice([1, 2, 6, 8]))]
+    ratings = spark.createDataFrame(rows, "user_id string, business_id string, rating double")
+    users = spark.createDataFrame([(f"u{u:03}", f"name {u}") for u in range(110)], "user_id string, user_name string")
+    exact, found = {}, {}
+    for r in social_ops.user_similarity(ratings).collect():
+        if r["user_b"] < "u110":
+            exact.setdefault(r["user_a"], []).append(r["similarity"])
+    for r in social_ops.similar_members(ratings, users, k=5, strongest=6, shortlist=6).collect():
+        found.setdefault(r["user_id"], []).append(r["similarity"])
+    assert set(found) == set(exact)
+    for member, others in exact.items():
+        assert sorted(found[member], reverse=True) == pytest.approx(sorted(others, reverse=True)[:5], abs=1e-6)
