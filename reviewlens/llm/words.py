@@ -16,6 +16,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+NOT_SPACE = np.ones(256, dtype=bool)
+NOT_SPACE[[0x20, *range(0x09, 0x0E)]] = False
 WORD_BYTE = np.zeros(256, dtype=bool)
 for low, high in ((0x30, 0x3A), (0x41, 0x5B), (0x61, 0x7B), (0x80, 0x100)):
     WORD_BYTE[low:high] = True
@@ -82,10 +84,11 @@ def bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def split_words(texts: pa.Array) -> Words:
+def split_words(texts: pa.Array, of: np.ndarray = WORD_BYTE) -> Words:
+    """The words of texts: runs of those bytes that are true in ``of``."""
     raw, offsets = bytes_of(texts)
     word = np.zeros(len(raw) + 1, dtype=bool)
-    word[:-1] = WORD_BYTE[raw]
+    word[:-1] = of[raw]
     data = LOWER[raw]
     begins, ends = word.copy(), word.copy()
     begins[1:] &= ~word[:-1]
