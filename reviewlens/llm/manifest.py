@@ -9,7 +9,7 @@ A parent keeps a copy of the state of its hash before each child's slot. To see
 which root a changed leaf would give, the matching state goes on with the new
 digest and the siblings to its right only, level by level.
 
-A task holds blocks of ``FAN ** LEVELS`` nodes. Blocks become the nodes of the
+A task holds blocks of up to ``levels`` levels. Blocks become the nodes of the
 next pass upwards; on the way down each block learns the siblings above it,
 which its rows share. So neither a part nor the root's tree is ever in one task.
 
@@ -21,6 +21,7 @@ table has no root and no rows.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 from hashlib import sha256
 
 import pyarrow as pa
@@ -31,8 +32,7 @@ from reviewlens.llm.groups import group_bounds, whole_groups
 from reviewlens.llm.storage import written
 
 FAN = 3
-LEVELS = 7
-BLOCK = FAN**LEVELS
+LEVELS = 7  # of a block, which thus has up to 2,187 leaves
 NODE = "tree long, place long, size long, id long, digest string"
 PATH = "array<struct<before:string,after:string>>"
 PATH_ARROW = pa.list_(pa.struct([("before", pa.string()), ("after", pa.string())]))
@@ -80,17 +80,17 @@ class HashTree:
         return digest
 
 
-def _height(size: int) -> int:
+def _height(size: int, levels: int) -> int:
     """Levels above the leaves that belong to a block of a tree with ``size`` leaves."""
     height = 0
-    while height < LEVELS and FAN**height < size:
+    while height < levels and FAN**height < size:
         height += 1
     return height
 
 
-def _block() -> Column:
+def _block(levels: int) -> Column:
     """A number for each block of each tree; trees are numbered so far apart that blocks never share one."""
-    return F.col("tree") + F.floor(F.col("place") / BLOCK)
+    return F.col("tree") + F.floor(F.col("place") / FAN**levels)
 
 
 def _placed(rows: DataFrame, part: str, order: list[str]) -> DataFrame:
@@ -107,56 +107,56 @@ def _placed(rows: DataFrame, part: str, order: list[str]) -> DataFrame:
     return written(placed.withColumn("place", F.col("at") + F.col("shift")).drop("slice", "shift", "at", part), "placed")
 
 
-def _raise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _raise(levels: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The top node of each block."""
     for table in whole_groups(batches, "block"):
         bounds = group_bounds(table["block"].to_numpy())
         head = table.take(pa.array(bounds[:-1]))
         digests, sizes = table["digest"].to_pylist(), head["size"].to_pylist()
-        tops = [HashTree(digests[a:b], _height(n)).levels[-1][0] for a, b, n in zip(bounds[:-1], bounds[1:], sizes)]
+        tops = [HashTree(digests[a:b], _height(n, levels)).levels[-1][0] for a, b, n in zip(bounds[:-1], bounds[1:], sizes)]
         yield pa.RecordBatch.from_pydict({
-            "tree": head["tree"].combine_chunks(), "place": pa.array([p // BLOCK for p in head["place"].to_pylist()], pa.int64()),
-            "size": pa.array([-(-n // BLOCK) for n in sizes], pa.int64()), "id": head["block"].combine_chunks(), "digest": pa.array(tops, pa.string()),
+            "tree": head["tree"].combine_chunks(), "place": pa.array([p // FAN**levels for p in head["place"].to_pylist()], pa.int64()),
+            "size": pa.array([-(-n // FAN**levels) for n in sizes], pa.int64()), "id": head["block"].combine_chunks(), "digest": pa.array(tops, pa.string()),
         })
 
 
-def _climbed(nodes: DataFrame) -> list[DataFrame]:
+def _climbed(nodes: DataFrame, levels: int) -> list[DataFrame]:
     """``nodes`` and the passes above them, up to one node for each tree."""
     passes = [nodes]
     while len(passes) == 1 or passes[-1].where("size > 1").limit(1).count():
-        dealt = passes[-1].select(_block().alias("block"), "tree", "place", "size", "digest").repartition("block")
-        passes.append(written(dealt.sortWithinPartitions("block", "place").mapInArrow(_raise, NODE), "nodes"))
+        dealt = passes[-1].select(_block(levels).alias("block"), "tree", "place", "size", "digest").repartition("block")
+        passes.append(written(dealt.sortWithinPartitions("block", "place").mapInArrow(partial(_raise, levels), NODE), "nodes"))
     return passes
 
 
-def _with_paths(nodes: DataFrame, paths: DataFrame, work, schema: str) -> DataFrame:
+def _with_paths(nodes: DataFrame, paths: DataFrame, levels: int, work, schema: str) -> DataFrame:
     """``work`` on each block, whose first row holds the path above it."""
     return (
-        nodes.withColumn("block", _block()).unionByName(paths.withColumn("place", F.lit(-1).cast("long")), allowMissingColumns=True)
-        .repartition("block").sortWithinPartitions("block", "place").mapInArrow(work, schema)
+        nodes.withColumn("block", _block(levels)).unionByName(paths.withColumn("place", F.lit(-1).cast("long")), allowMissingColumns=True)
+        .repartition("block").sortWithinPartitions("block", "place").mapInArrow(partial(work, levels), schema)
     )
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, HashTree, list[dict], str | None]]:
+def _blocks(levels: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, HashTree, list[dict], str | None]]:
     """Each block's rows, tree, path above and the top node of its part."""
     for table in whole_groups(batches, "block"):
         bounds = group_bounds(table["block"].to_numpy())
         for a, b in zip(bounds[:-1], bounds[1:]):
             head, rows = table.slice(a, 1).to_pylist()[0], table.slice(a + 1, b - a - 1)
-            yield rows, HashTree(rows["digest"].to_pylist(), _height(rows["size"][0].as_py())), head["path"], head["top"]
+            yield rows, HashTree(rows["digest"].to_pylist(), _height(rows["size"][0].as_py(), levels)), head["path"], head["top"]
 
 
-def _descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _descend(levels: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The path above each node of the blocks."""
-    for rows, tree, above, top in _blocks(batches):
+    for rows, tree, above, top in _blocks(levels, batches):
         paths = [[{"before": x, "after": y} for x, y in tree.siblings(i)] + above for i in range(len(rows))]
         tops = [top] * len(rows) if top else rows["digest"].to_pylist()
         yield pa.RecordBatch.from_arrays([rows["id"].combine_chunks(), pa.array(paths, PATH_ARROW), pa.array(tops, pa.string())], ["block", "path", "top"])
 
 
-def _check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _check(levels: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each leaf a digest of all its siblings, and the root that the received row gives."""
-    for rows, tree, above, top in _blocks(batches):
+    for rows, tree, above, top in _blocks(levels, batches):
         shared = "".join(step["before"] + step["after"] for step in above).encode()
         states = [(sha256(step["before"].encode()), step["after"]) for step in above]
         proofs, roots = [], []
@@ -174,7 +174,7 @@ def _check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def checked_rows(rows: DataFrame) -> DataFrame:
+def checked_rows(rows: DataFrame, levels: int = LEVELS) -> DataFrame:
     """Each of ``rows`` (part, id, leaf, received) checked against the root over all leaves.
 
     ``leaf`` is the digest of the row as it was listed and ``received`` that of
@@ -185,20 +185,20 @@ def checked_rows(rows: DataFrame) -> DataFrame:
     """
     part = F.coalesce(F.concat(F.lit("="), F.col("part").cast("string")), F.lit("-"))
     leaves = rows.select(part.alias("part"), F.col("id").cast("long").alias("id"), F.col("leaf").alias("digest"), "received")
-    parts = _climbed(_placed(leaves, "part", ["id", "digest", "received"]))
+    parts = _climbed(_placed(leaves, "part", ["id", "digest", "received"]), levels)
     tops = parts[-1].select(F.lit("").alias("part"), F.col("tree").alias("turn"), "id", "digest")
-    whole = _climbed(_placed(tops, "part", ["turn"]).drop("turn"))
+    whole = _climbed(_placed(tops, "part", ["turn"]).drop("turn"), levels)
     root = whole[-1].first()
     nowhere = F.array().cast(PATH)
     paths = whole[-1].select(F.col("id").alias("block"), nowhere.alias("path"), F.lit(None).cast("string").alias("top"))
     path = f"block long, path {PATH}, top string"
     for nodes in whole[-2::-1]:
         # Within the root's tree each node has its own digest as top; at its leaves those are the parts' top nodes.
-        paths = written(_with_paths(nodes, paths.withColumn("top", F.lit(None).cast("string")), _descend, path), "paths")
+        paths = written(_with_paths(nodes, paths.withColumn("top", F.lit(None).cast("string")), levels, _descend, path), "paths")
     # The uppermost pass of the parts holds single nodes, whose paths these are.
     for nodes in parts[-2:0:-1]:
-        paths = written(_with_paths(nodes, paths, _descend, path), "paths")
-    checked = _with_paths(parts[0], paths, _check, "id long, leaf string, subroot string, proof_sha256 string, folded_root string")
+        paths = written(_with_paths(nodes, paths, levels, _descend, path), "paths")
+    checked = _with_paths(parts[0], paths, levels, _check, "id long, leaf string, subroot string, proof_sha256 string, folded_root string")
     root = F.lit(root["digest"] if root else None).cast("string")
     return checked.select(
         "id", "leaf", "subroot", root.alias("root"), "proof_sha256", "folded_root", (F.col("folded_root") == root).alias("verified")

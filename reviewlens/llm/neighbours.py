@@ -18,7 +18,8 @@ nearest, so a vector that fills much of a table is not compared again and again.
 Queries that meet fewer than ``k`` candidates search again with wider cells.
 
 Cases: vectors that are null, zero, of another length than most, or hold a null
-or non-finite value take no part, neither do rows with a null id.
+or non-finite value take no part, neither do rows with a null id. Rows with the
+same id are one, that with the smallest vector, which asks if any of them does.
 """
 
 from __future__ import annotations
@@ -33,7 +34,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reviewlens.llm.groups import group_bounds, whole_groups
-from reviewlens.llm.storage import read_table, written
+from reviewlens.llm.storage import one_of_each_id, read_table, written
 from reviewlens.llm.words import mix
 
 TABLES = 3
@@ -186,10 +187,11 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, recall
         return usable.select(
             F.col("id").alias("query_id"), F.lit(0).alias("rank"), F.col("id").alias("vec_id"), F.lit(0.0).alias("score")
         ).limit(0)
-    usable = usable.where(F.size("vector") == lengths["n"])
+    asking = usable.where("asks").select("id").distinct()
+    usable = one_of_each_id(usable.where(F.size("vector") == lengths["n"]), "id", "vector")
     copies = Window.partitionBy("vector").orderBy("id")
     index = written(usable.withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k + 1).select("id", "vector"), "vectors")
-    queries = written(usable.where("asks").select("id", "vector").distinct(), "queries")
+    queries = written(usable.join(asking, "id", "left_semi"), "queries")
     share = min(1.0, SAMPLE / lengths["count"])
     chosen = index.where(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < share * (1 << 20)).orderBy("id").select("vector").limit(2 * SAMPLE).collect()
     if len(chosen) < 2:

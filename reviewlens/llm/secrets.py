@@ -12,7 +12,7 @@ Patterns first run over Arrow memory as a filter, so that only texts with a
 match become Python strings. Places are in code points, ends exclusive.
 
 Cases: null and empty texts have no secrets; a null owner or repository counts
-for none; rows with the same id share what is known of their values.
+for none; every row is judged by itself, also if its id is null or repeated.
 """
 
 from __future__ import annotations
@@ -56,9 +56,11 @@ def find_secrets(text: str) -> list[dict]:
     found = [("assign", m.start(), m.end(), m[2]) for m in ASSIGN.finditer(text) if len(m[2]) >= LEAST["assign"]]
     found += [("access", m.start(), m.end(), m[0]) for m in ACCESS.finditer(text) if m.end() - m.start() >= LEAST["access"]]
     found += [("hex", m.start(), m.end(), m[0]) for m in HEX.finditer(text) if m.end() - m.start() >= LEAST["hex"]]
-    taken = sorted((start, end) for _, start, end, _ in found)
+    taken, i, reach = sorted((start, end) for _, start, end, _ in found), 0, 0
     for m in MIXED.finditer(text):
-        if not any(start < m.end() and m.start() < end for start, end in taken):
+        while i < len(taken) and taken[i][0] < m.end():
+            reach, i = max(reach, taken[i][1]), i + 1
+        if reach <= m.start():
             found.append(("owned", m.start(), m.end(), m[0]))
     found.sort(key=lambda x: (x[1], KINDS.index(x[0])))
     return [{"kind": kind, "start": start, "end": end, "value": _value(value)} for kind, start, end, value in found]
@@ -80,36 +82,29 @@ def _candidates(text: Column) -> Column:
 def document_candidates(
     documents: DataFrame, owner: str = "source", repository: str = "doc_id", copied_by: int = 3, copied_in: int = 20
 ) -> DataFrame:
-    """(doc_id, secrets) of each document: structs kind, start, end and copied.
+    """(doc_id, text_key, secrets) of each document: structs kind, start, end and copied.
 
     ``copied`` tells that at least ``copied_by`` owners or ``copied_in``
     repositories have the value; "owned" candidates are kept only if a single
-    owner has them and they are not copied.
+    owner has them and they are not copied. ``text_key`` is the MD5 of the text.
     """
-    found = written(
-        documents.select(
-            "doc_id", F.col(owner).alias("owner"), F.col(repository).alias("repository"), _candidates(F.col("text")).alias("found")
-        ),
-        "candidates",
+    found = documents.select(
+        "doc_id", F.md5("text").alias("text_key"), F.col(owner).alias("owner"), F.col(repository).alias("repository"), _candidates(F.col("text")).alias("found")
     )
-    values = found.select("doc_id", "owner", "repository", F.explode("found").alias("x")).select("doc_id", "owner", "repository", "x.value")
+    found = written(found.withColumn("row", F.monotonically_increasing_id()), "candidates")
+    values = found.select("row", "owner", "repository", F.explode("found").alias("x")).select("row", "owner", "repository", "x.*")
     held = values.groupBy("value").agg(F.countDistinct("owner").alias("owners"), F.countDistinct("repository").alias("repositories"))
+    # Written, since Spark can split a value that very many texts hold in a join with a table, but not with an aggregate.
     shared = written(held.where("owners > 1 or repositories > 1"), "shared")
-    known = (
-        values.select("doc_id", "value").join(shared, "value")
-        .groupBy("doc_id").agg(F.collect_set(F.struct("value", "owners", "repositories")).alias("known"))
-    )
-
-    def count(x: Column, of: str) -> Column:
-        return F.coalesce(F.get(F.filter("known", lambda k: k["value"] == x["value"]), F.lit(0))[of], F.lit(1))
-
-    judged = F.transform("found", lambda x: F.struct(
-        x["kind"].alias("kind"), x["start"].alias("start"), x["end"].alias("end"), (count(x, "owners") <= 1).alias("single"),
-        ((count(x, "owners") >= copied_by) | (count(x, "repositories") >= copied_in)).alias("copied"),
-    ))
-    kept = F.filter(judged, lambda x: (x["kind"] != "owned") | (x["single"] & ~x["copied"]))
-    secrets = F.transform(kept, lambda x: F.struct(x["kind"], x["start"], x["end"], x["copied"].alias("copied")))
-    return found.join(known, "doc_id", "left").select("doc_id", secrets.alias("secrets"))
+    owners, repositories = (F.coalesce(c, F.lit(1)) for c in ("owners", "repositories"))
+    judged = values.join(shared, "value", "left").select(
+        "row", "kind", "start", "end", (owners <= 1).alias("single"), ((owners >= copied_by) | (repositories >= copied_in)).alias("copied")
+    ).where("kind != 'owned' or (single and not copied)")
+    turn = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind"))
+    spans = judged.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("start", turn.alias("turn"), "kind", "end", "copied"))).alias("spans"))
+    secrets = F.transform("spans", lambda x: F.struct(x["kind"].alias("kind"), x["start"].alias("start"), x["end"].alias("end"), x["copied"].alias("copied")))
+    none = F.array().cast("array<struct<kind:string,start:int,end:int,copied:boolean>>")
+    return found.join(spans, "row", "left").select("doc_id", "text_key", F.coalesce(secrets, none).alias("secrets"))
 
 
 @F.arrow_udf(StringType())
@@ -128,8 +123,9 @@ def _hide(texts: pa.Array, spans: pa.Array) -> pa.Array:
 def without_secrets(documents: DataFrame) -> DataFrame:
     """``documents`` with ``<secret>`` in place of what looks live; widely copied examples stay."""
     live = F.filter("secrets", lambda x: ~x["copied"])
-    found = document_candidates(documents).select("doc_id", live.alias("_live")).where(F.size("_live") > 0).dropDuplicates(["doc_id"])
-    rows = documents.select(F.struct("*").alias("_doc"), "doc_id").join(found, "doc_id", "left")
+    # Equal texts have the same secrets, so texts find theirs by digest; written, so that Spark can split a very common text.
+    found = document_candidates(documents).select("text_key", live.alias("_live")).where(F.size("_live") > 0).dropDuplicates(["text_key"])
+    rows = documents.select(F.struct("*").alias("_doc"), F.md5("text").alias("text_key")).join(written(found, "live"), "text_key", "left")
     text = F.when(F.col("_live").isNotNull(), _hide(F.coalesce("_doc.text", F.lit("")), F.coalesce("_live", F.array().cast(found.schema["_live"].dataType))))
     return rows.select(*[
         text.otherwise(F.col("_doc.text")).alias(c) if c == "text" else F.col("_doc").getField(c).alias(c) for c in documents.columns

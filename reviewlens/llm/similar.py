@@ -13,8 +13,8 @@ first joined to clusters, and a cluster is compared in pairs of blocks of
 ``BLOCK`` documents, which tasks share; pairs never become rows.
 
 Cases: a text of one to four words is one 5-gram of its own; a text that is
-null or has no words is like no other; rows with a null id are left out, and of
-rows with the same id and words one counts.
+null or has no words is like no other; rows with a null id are left out, and rows
+with the same id are one document, that with the smallest text.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from reviewlens.llm.components import components
 from reviewlens.llm.groups import group_bounds, roots_of, whole_groups
-from reviewlens.llm.storage import read_table, written
+from reviewlens.llm.storage import one_of_each_id, read_table, written
 from reviewlens.llm.words import mix, sequence_codes, sequence_starts, small_batches, split_words
 
 WORDS = 5
@@ -235,7 +235,7 @@ def similar_documents(
     linked, directly or through others.
     """
     documents = documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))
-    documents = documents.where(F.col("doc_id").isNotNull())
+    documents = one_of_each_id(documents.where(F.col("doc_id").isNotNull()), "doc_id", "text")
 
     @F.arrow_udf(SKETCH)
     def sketch(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -289,10 +289,11 @@ def similar_documents(
 
 
 def without_near_copies(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
-    """``documents`` with one of each class of similar documents, that with the smallest id."""
-    found = similar_documents(documents, similarity)
-    dropped = found.where(F.col("class_id") != F.col("doc_id")).select("doc_id")
-    return documents.join(dropped, "doc_id", "left_anti").select(*documents.columns)
+    """The first row of each class of similar documents; ids play no part, so they may repeat or be null."""
+    rows = written(documents.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")), "rows")
+    found = similar_documents(rows.select("row", "doc.text"), similarity, doc_id="row")
+    dropped = found.where(F.col("class_id") != F.col("doc_id")).select(F.col("doc_id").alias("row"))
+    return rows.join(dropped, "row", "left_anti").select("doc.*")
 
 
 def document_similarity(spark: SparkSession, folder: str) -> DataFrame:
