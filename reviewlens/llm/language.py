@@ -165,7 +165,8 @@ def language_of(text: Column, labeller: ByteLabeller | None) -> Column:
             score = np.clip(found.max(axis=1), 0, 1)
             yield pa.StructArray.from_arrays([pa.array(names[best], pa.string()), pa.array(score)], ["lang_pred", "score"])
 
-    return F.when(text.rlike(r"\p{L}"), guess(text)).otherwise(nothing)
+    # Otherwise a filter on the result would work it out a second time.
+    return F.when(text.rlike(r"\p{L}"), guess.asNondeterministic()(text)).otherwise(nothing)
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

@@ -101,7 +101,7 @@ def _scanner(windows: WindowSet, spark: SparkSession):
             parts = [shared.value.scan(part) for part in small_batches(texts)]
             yield pa.concat_arrays(parts) if parts else pa.array([], FOUND_ARROW)
 
-    return scan
+    return scan.asNondeterministic()  # otherwise a filter on the result would scan a second time
 
 
 def _merged(spans: Column) -> Column:
