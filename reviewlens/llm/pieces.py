@@ -35,10 +35,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StringType
 
 from reviewlens.llm.storage import read_table
-from reviewlens.llm.words import small_batches
+from reviewlens.llm.words import release_memory, small_batches
 
 SPACE = "▁"
-REMEMBERED = 2_000_000  # characters of words that a task remembers, about
+REMEMBERED = 1_000_000  # characters of words that a task remembers, about
 SHORT = 48  # characters of the longest words that are merged together and remembered
 TOGETHER = 32_768  # words merged together
 NONE = np.int64(1) << 62
@@ -210,10 +210,10 @@ def encoded(text: Column, model: str) -> Column:
     @F.arrow_udf(ArrayType(IntegerType()))
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            parts = [_encoder(name).encode(part.to_pylist()) for part in small_batches(texts)]
+            parts = [_encoder(name).encode(part.to_pylist()) for part in small_batches(texts, 1 << 20)]
             yield pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
         _encoder(name).known = {}  # workers live on after the task
-        pa.default_memory_pool().release_unused()
+        release_memory()
 
     return encode(F.coalesce(text.cast("string"), F.lit("")))
 
@@ -229,6 +229,7 @@ def decoded(ids: Column, model: str) -> Column:
             for i in range(0, len(rows), 256):
                 out += _library(name).decode(rows.slice(i, 256).to_pylist(), num_threads=1)
             yield pa.array(out, pa.string())
+        release_memory()
 
     return decode(ids)
 

@@ -9,6 +9,7 @@ callers that need certainty compare the bytes.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -136,6 +137,13 @@ def sequence_starts(first: np.ndarray, n: int) -> np.ndarray:
     return np.flatnonzero(np.cumsum(fits)[:-1])
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system: Python workers live on after a task and would keep it."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # of the GNU C library
+        trim(0)
+
+
 def small_batches(texts: pa.Array, most: int = BATCH_BYTES) -> Iterator[pa.Array]:
     """Slices of a batch with about ``most`` bytes each; a longer text stands alone."""
     size = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))
@@ -144,3 +152,4 @@ def small_batches(texts: pa.Array, most: int = BATCH_BYTES) -> Iterator[pa.Array
         j = max(i + 1, int(np.searchsorted(size, (size[i - 1] if i else 0) + most, side="right")))
         yield texts.slice(i, j - i)
         i = j
+    release_memory()
