@@ -136,6 +136,10 @@ def append_changes(batch: DataFrame, path: str, batch_id: int) -> None:
     )
 
 
-def read_changes(spark: SparkSession, path: str, key: str | list[str]) -> DataFrame:
-    """The current value of every key in a change log: its row from the latest batch."""
-    return latest_per_key(spark.read.parquet(path), key, "_batch").drop("_batch")
+def read_changes(spark: SparkSession, path: str, key: str | list[str], schema: str | None = None) -> DataFrame:
+    """The current value of every key in a change log: its row from the latest batch.
+
+    A log that may have no rows yet needs its ``schema``.
+    """
+    reader = spark.read.schema(f"{schema}, _batch long") if schema else spark.read
+    return latest_per_key(reader.parquet(path), key, "_batch").drop("_batch")

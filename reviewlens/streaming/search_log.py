@@ -2,7 +2,7 @@
 
 Retried requests are identical rows sharing a request_id and are counted
 once: a streaming deduplication on request_id (state kept in the checkpoint)
-feeds the request and located-request counts. Distinct signed-in members
+feeds the request and located-request counts. State is kept in RocksDB, on disk. Distinct signed-in members
 per (hour, client) come from a second deduplication on (hour, client,
 user_id). Both are JVM-side stateful operators; each batch appends the
 totals it updated to a change log, and the latest totals are joined when read. Rows that arrive out of
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from reviewlens.sources.stores import append_changes, read_changes
 from reviewlens.sources.tables import SEARCH_REQUESTS
+from reviewlens.streaming.state import stateful_session
 
 _KEYS = ["hour_start", "client"]
 
@@ -78,8 +79,9 @@ def run_hourly_search_counts(
 
     ``folder`` holds the two stored totals and their checkpoints.
     """
-    _run(request_counts(search_log(spark, landing, files_per_batch)), f"{folder}/requests", f"{folder}/requests_checkpoint")
-    _run(member_counts(search_log(spark, landing, files_per_batch)), f"{folder}/members", f"{folder}/members_checkpoint")
+    session = stateful_session(spark)
+    _run(request_counts(search_log(session, landing, files_per_batch)), f"{folder}/requests", f"{folder}/requests_checkpoint")
+    _run(member_counts(search_log(session, landing, files_per_batch)), f"{folder}/members", f"{folder}/members_checkpoint")
     return hourly_search_counts(spark, folder)
 
 
