@@ -7,6 +7,7 @@ recommendations -> explanation prompts.
 
 from __future__ import annotations
 
+import math
 import sys
 
 import numpy as np
@@ -27,6 +28,8 @@ from reviewlens.session import ensure_checkpoint_dir
 # means executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+MOST_BLOCKS = 64  # into which businesses are cut by the length of their factors
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row number in its low 33 bits
 
 
@@ -165,25 +168,82 @@ def als_factors(model: ALSModel, index: DataFrame) -> DataFrame:
     )
 
 
-def _best_businesses(k: int):
+def _best_businesses(k: int, slice_rows: int = 4096):
     def best(users: pd.DataFrame, items: pd.DataFrame) -> pd.DataFrame:
         if users.empty or items.empty:
             return pd.DataFrame({"user_index": [], "business_index": [], "rating": []})
         items = items.sort_values("business_index")
-        ratings = np.stack(users["features"]).astype(np.float64) @ np.stack(items["features"]).astype(np.float64).T
-        ratings = ratings.astype(np.float32)
-        # The items are in index order, which a stable sort keeps among equal ratings.
-        order = np.argsort(-ratings, axis=1, kind="stable")[:, :k]
-        rows = np.repeat(np.arange(len(users)), order.shape[1])
+        ids, factors = items["business_index"].to_numpy(), np.stack(items["features"]).astype(np.float64)
+        own = np.stack(users["features"]).astype(np.float64)
+        ratings, places = np.zeros((len(users), 0), np.float32), np.zeros((len(users), 0), np.int64)
+        for i in range(0, len(items), slice_rows):
+            new = (own @ factors[i : i + slice_rows].T).astype(np.float32)
+            ratings = np.concatenate([ratings, new], axis=1)
+            places = np.concatenate([places, np.broadcast_to(np.arange(i, i + new.shape[1]), new.shape)], axis=1)
+            # The items are in index order, which a stable sort keeps among equal ratings.
+            order = np.argsort(-ratings, axis=1, kind="stable")[:, :k]
+            ratings, places = np.take_along_axis(ratings, order, 1), np.take_along_axis(places, order, 1)
         return pd.DataFrame({
-            "user_index": users["user_index"].to_numpy()[rows],
-            "business_index": items["business_index"].to_numpy()[order.reshape(-1)],
-            "rating": ratings[rows, order.reshape(-1)],
+            "user_index": np.repeat(users["user_index"].to_numpy(), ratings.shape[1]),
+            "business_index": ids[places.reshape(-1)],
+            "rating": ratings.reshape(-1),
         })
 
     return best
 
 
+def _length(features: str) -> Column:
+    return F.sqrt(F.aggregate(features, F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double")))
+
+
+def reachable_blocks(users: DataFrame, found: DataFrame, longest: list[float], k: int) -> DataFrame:
+    """(user_index, features, block) of further blocks of businesses that could enter a member's best ``k``.
+
+    ``longest`` holds the greatest factor length of each block, in falling
+    order. No rating exceeds the product of both lengths, so a member whose
+    k-th rating in ``found`` is above that has no use for a block.
+    """
+    floor = found.where(F.col("rank") == k).select("user_index", (F.col("rating").cast("double") * (1 - 1e-5)).alias("_floor"))
+    reach = F.size(F.filter(F.array(*map(F.lit, longest)), lambda bound: bound * F.col("_length") >= F.coalesce("_floor", F.lit(0.0))))
+    return (
+        users.withColumn("_length", _length("features")).join(floor, "user_index", "left")
+        .withColumn("_reach", reach).where("_reach > 1")
+        .select("user_index", "features", F.explode(F.sequence(F.lit(1), F.col("_reach") - 1)).alias("block"))
+    )
+
+
+def best_products(users: DataFrame, items: DataFrame, k: int, block_rows: int = 2048) -> DataFrame:
+    """(user_index, business_index, rating, rank): each member's k highest inner products, ties by the lower index.
+
+    Businesses are cut into blocks by the length of their factors. All members
+    are compared with the longest ones first, and with a further block only if
+    its lengths allow a rating among their best so far.
+    """
+    items = items.withColumn("_length", _length("features")).checkpoint(eager=True)
+    blocks = min(MOST_BLOCKS, max(1, math.ceil(items.count() / block_rows)))
+    cuts = items.approxQuantile("_length", [1 - i / blocks for i in range(1, blocks)], 0.1 / blocks) if blocks > 1 else []
+    block = sum((F.when(F.col("_length") < cut, 1).otherwise(0) for cut in cuts), F.lit(0))
+    items = items.withColumn("block", block)
+    longest = {r["block"]: r["longest"] for r in items.groupBy("block").agg(F.max("_length").alias("longest")).collect()}
+    items, order = items.drop("_length"), [F.col("rating").desc(), F.col("business_index").asc()]
+    schema = "user_index int, business_index int, rating float"
+    first = items.where("block = 0").drop("block")
+    found = paired_blocks(users, first, "user_index", "business_index", block_rows).applyInPandas(_best_businesses(k), schema)
+    found = top_k_per_group(found, ["user_index"], order, k)
+    if len(longest) <= 1:
+        return found
+    found, bounds, bound = found.checkpoint(eager=True), [], 0.0
+    for b in range(blocks - 1, -1, -1):  # a block may be empty where many lengths are equal
+        bound = max(bound, longest.get(b, 0.0))
+        bounds.insert(0, bound)
+    shares = max(1, math.ceil(users.count() / block_rows))
+    more = reachable_blocks(users, found, bounds, k).withColumn("_users", F.pmod(F.xxhash64("user_index"), F.lit(shares))).checkpoint(eager=True)
+    wanted = more.select(F.col("_users").alias("_for"), F.col("block").alias("_of")).distinct()
+    there = items.join(wanted, F.col("block") == F.col("_of")).drop("block")
+    better = more.groupBy("_users", "block").cogroup(there.groupBy("_for", "_of")).applyInPandas(_best_businesses(k), schema)
+    return top_k_per_group(found.drop("rank").unionByName(better), ["user_index"], order, k)
+
+
 def als_recommendations(model: ALSModel, k: int = 5, block_rows: int = 2048) -> DataFrame:
     """Best k businesses per trained member by predicted rating: (user_index, business_index, rating).
 
@@ -192,11 +252,8 @@ def als_recommendations(model: ALSModel, k: int = 5, block_rows: int = 2048) ->
     """
     users = model.userFactors.withColumnRenamed("id", "user_index")
     items = model.itemFactors.withColumnRenamed("id", "business_index")
-    found = paired_blocks(users, items, "user_index", "business_index", block_rows).applyInPandas(
-        _best_businesses(k), "user_index int, business_index int, rating float"
-    )
-    order = [F.col("rating").desc(), F.col("business_index").asc()]
-    return top_k_per_group(found, ["user_index"], order, k).drop("rank")
+    ensure_checkpoint_dir(users.sparkSession)
+    return best_products(users, items, k, block_rows).drop("rank")
 
 
 def holdout_rmse(model: ALSModel, train: DataFrame, test: DataFrame) -> DataFrame:
@@ -296,12 +353,15 @@ def keyword_recommendations(reviews: DataFrame, business: DataFrame, terms: int
     n_docs = counted.agg(F.count_distinct("rev_business_id")).scalar()
     term_rows = counted.where(F.col("term").isNotNull())
     doc_tf = term_rows.groupBy("rev_business_id", "term").agg(F.sum("_n").alias("_tf"))
-    idf = doc_tf.groupBy("term").agg(F.log(n_docs / F.count(F.lit(1))).alias("_idf"))
+    # Spark can split a very common term in a join with a written table, but not with an aggregate.
+    idf = doc_tf.groupBy("term").agg(F.log(n_docs / F.count(F.lit(1))).alias("_idf")).checkpoint(eager=True)
 
     def kept(tf: DataFrame, owner: str) -> DataFrame:
         weighted = tf.join(idf, "term").select(owner, "term", (F.col("_tf") * F.col("_idf")).alias("w"))
         top = top_k_per_group(weighted, [owner], [F.col("w").desc(), F.col("term").asc()], terms, "_r")
-        return top.where(F.col("w") > 0).drop("_r")
+        norm = F.sqrt(F.sum(F.col("w") ** 2).over(Window.partitionBy(owner)))
+        # Written, since the join on terms reads it twice.
+        return top.where(F.col("w") > 0).select(owner, "term", (F.col("w") / norm).alias("w")).checkpoint(eager=True)
 
     b_vec = kept(doc_tf, "rev_business_id").withColumnRenamed("rev_business_id", "business_id")
     u_tf = (
@@ -310,22 +370,15 @@ def keyword_recommendations(reviews: DataFrame, business: DataFrame, terms: int
         .agg(F.sum("_n").alias("_tf"))
     )
     u_vec = kept(u_tf, "user_id")
-    b_norm = b_vec.groupBy("business_id").agg(F.sqrt(F.sum(F.col("w") ** 2)).alias("_nb"))
-    u_norm = u_vec.groupBy("user_id").agg(F.sqrt(F.sum(F.col("w") ** 2)).alias("_nu"))
     pairs = chunked_join(
         u_vec.withColumnRenamed("w", "_wu"), b_vec.withColumnRenamed("w", "_wb"),
         "term", "user_id", "business_id",
     )
-    dots = pairs.groupBy("user_id", "business_id").agg(F.sum(F.col("_wu") * F.col("_wb")).alias("_dot"))
+    scores = pairs.groupBy("user_id", "business_id").agg(F.sum(F.col("_wu") * F.col("_wb")).alias("score"))
     reviewed = counted.select(
         F.col("rev_user_id").alias("user_id"), F.col("rev_business_id").alias("business_id")
     ).distinct()
-    scored = (
-        dots.join(u_norm, "user_id").join(b_norm, "business_id")
-        .select("user_id", "business_id", (F.col("_dot") / (F.col("_nu") * F.col("_nb"))).alias("score"))
-        .where(F.col("score") > 0)
-        .join(reviewed, ["user_id", "business_id"], "left_anti")
-    )
+    scored = scores.where(F.col("score") > 0).join(reviewed, ["user_id", "business_id"], "left_anti")
     return top_k_per_group(
         scored, ["user_id"], [F.round("score", 6).desc(), F.col("business_id").asc()], k
     ).select("user_id", "business_id", "score", F.col("rank").cast("int"))

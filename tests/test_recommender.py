@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from types import SimpleNamespace
 
+import numpy as np
 import pytest
 
 from reviewlens.operators import recommend as ops
@@ -26,6 +27,23 @@ def test_equal_businesses_go_by_index_also_across_blocks(spark, block_rows):
     assert got == {0: {0, 1, 2, 3, 4}, 1: {50, 0, 1, 2, 3}, 2: {50, 0, 1, 2, 3}}
 
 
+def test_blocks_of_businesses_that_cannot_reach_the_best_are_skipped(spark):
+    rng = np.random.default_rng(4)
+    people = rng.random((60, 4)).astype(np.float32)
+    shops = (rng.random((900, 4)) * rng.pareto(2, (900, 1))).astype(np.float32)
+    users, items = (
+        spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rows)], f"{name} int, features array<float>")
+        for rows, name in ((people, "user_index"), (shops, "business_index"))
+    )
+    ratings = (people.astype(float) @ shops.astype(float).T).astype(np.float32)
+    want = {(u, int(b)) for u, row in enumerate(ratings) for b in np.lexsort((np.arange(900), -row))[:5]}
+    found = ops.best_products(users, items, 5, block_rows=50)
+    assert {(r.user_index, r.business_index) for r in found.collect()} == want
+    lengths = np.sort(np.sqrt((shops.astype(float) ** 2).sum(axis=1)))[::-1]
+    further = ops.reachable_blocks(users, found, [float(x) for x in lengths[::50]], 5).count()
+    assert further < 0.3 * 60 * 17
+
+
 def test_named_recommendations_and_best_picks(spark):
     path = data_dir("sf0.001")
     run = recommend.RecommenderRun(spark, path).fit()
