@@ -117,12 +117,13 @@ def _merged(spans: Column) -> Column:
 
 
 def with_leaks(
-    documents: DataFrame, benchmark: DataFrame, n: int = 10, max_windows: int = 5_000_000, text: str = "text", into: str = "leak"
+    documents: DataFrame, benchmark: DataFrame, n: int = 10, max_windows: int = 250_000, text: str = "text", into: str = "leak"
 ) -> DataFrame:
     """``documents`` with a column ``into``: n_words, n_hit, spans of hit words (end exclusive) and items."""
     spark = documents.sparkSession
     items = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("string"))
-    # Each character begins at most one word, so this bounds the windows of all items.
+    # Every second character begins a word at most, which bounds the windows of all items. One takes about 900 bytes
+    # in each Python worker, so larger benchmarks are searched in several passes.
     most = items.agg(F.sum(F.greatest(F.lit(1), F.length("text") / 2))).first()[0] or 0
     parts = max(1, math.ceil(most / max_windows))
     if parts == 1:

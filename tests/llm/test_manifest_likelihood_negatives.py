@@ -7,13 +7,16 @@ import math
 import os
 import re
 import time
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import sentencepiece
+import tokenizers
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from reviewlens.llm import leaks, likelihood, manifest, negatives, neighbours, secrets, similar, urls
+from reviewlens.llm import leaks, likelihood, manifest, negatives, neighbours, pieces, secrets, similar, tokens, urls
 from tests.llm.test_operators import ODD, by_id, documents, words
 
 
@@ -174,6 +177,21 @@ def test_secrets_leaks_and_rules_equal_brute_force_on_whole_tables(spark):
         assert not fit or row.verdict == max(fit)[2]
 
 
+def test_encoded_documents_equal_the_libraries_on_a_whole_table(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{folder}/documents.parquet").collect()}
+    model = sentencepiece.SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    for row in pieces.document_pieces(spark, folder).collect():
+        ids = model.encode(texts[row.doc_id], add_eos=True)
+        assert (row.n_tokens, row.ids_sha256, row.decoded_sha256) == (len(ids), digest(" ".join(map(str, ids))), digest(model.decode(ids)))
+    tokenizer = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    found, start = by_id(tokens.document_tokens(spark, folder), "start", "n_tokens", "ids_crc32"), 0
+    for i in sorted(texts):
+        ids = [*tokenizer.encode(texts[i], add_special_tokens=False).ids, 2]
+        assert found[i] == (start, len(ids), zlib.crc32(np.array(ids, "<u4").tobytes()))
+        start += len(ids)
+
+
 def test_each_stage_of_the_pipeline_does_its_work(spark, tmp_path):
     secret, passage = "password = Hq7Hq7Hq7Hq7", words(30, 90)  # made up for the test
     texts = [words(100, 200 + i) for i in range(40)]
