@@ -91,8 +91,29 @@ def test_similar_members_who_share_only_busy_businesses(spark):
     for r in social_ops.user_similarity(ratings).collect():
         if r["user_b"] < "u110":
             exact.setdefault(r["user_a"], []).append(r["similarity"])
-    for r in social_ops.similar_members(ratings, users, k=5, strongest=6, shortlist=6).collect():
+    for r in social_ops.similar_members(ratings, users, k=5, strongest=6, shortlist=6, exact=True).collect():
         found.setdefault(r["user_id"], []).append(r["similarity"])
     assert set(found) == set(exact)
     for member, others in exact.items():
         assert sorted(found[member], reverse=True) == pytest.approx(sorted(others, reverse=True)[:5], abs=1e-6)
+
+
+def test_hashing_finds_members_who_are_alike_in_busy_businesses(spark):
+    """All 1,500 members rated one business, and several of 15 others, so that partners differ in what else they share."""
+    rng = random.Random(8)
+    rows = [(f"u{u:04}", f"b{b}", float(rng.randint(1, 5))) for u in range(1500) for b in [15, *rng.sample(range(15), rng.choice([0, 1, 2, 4, 7]))]]
+    ratings = spark.createDataFrame(rows, "user_id string, business_id string, rating double")
+    users = spark.createDataFrame([(f"u{u:04}", f"name {u}") for u in range(1500)], "user_id string, user_name string")
+    vectors = np.zeros((1500, 16))
+    for u, b, r in rows:
+        vectors[int(u[1:]), int(b[1:])] = r
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    exact = vectors @ vectors.T
+    np.fill_diagonal(exact, -1)
+    floor = np.sort(exact, axis=1)[:, -20]
+    filled = 0
+    for r in social_ops.similar_members(ratings, users, strongest=50).collect():
+        a, b = int(r["user_id"][1:]), int(r["similar_user_id"][1:])
+        assert r["similarity"] == pytest.approx(exact[a, b], abs=1e-9)
+        filled += r["similarity"] >= floor[a] - 1e-6
+    assert filled >= 0.9 * 20 * 1500
