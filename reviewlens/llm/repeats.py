@@ -6,13 +6,12 @@ n-gram with the smallest code in each window. Two copies of a passage of
 ``PASSAGE`` words choose the same places, so at least one kept suffix begins
 early enough in both to share its next ``SHARED`` words.
 
-Each run of ``PASSAGE`` words is tied to the one suffix it chose. Its code is made
-of the code of the shared words and of 8-bit codes of the words around them, so
-equal runs are found among the suffixes that share those words. Suffixes are
-sorted by them, and each partition compares the runs of its own. Those of suffixes
+Each run of ``PASSAGE`` words is tied to the one suffix it chose, which carries a code
+of all words of each of its runs. Suffixes are sorted by a code of their shared words,
+and each partition compares the runs of its own. Those of suffixes
 at its borders, and of very common ones, may have equals elsewhere too: the first
 copy of each such run in a partition is then compared with those of the others.
-Spans are the runs that several documents have, joined. An end may reach a word too far once in 256 cases.
+Spans are the runs that several documents have, joined; they end at the very word where the copies part.
 
 Cases: texts that are null or shorter than a passage have none; repetition
 within one document does not count, and rows with the same id are one document;
@@ -35,76 +34,74 @@ from reviewlens.llm.words import BASE, mix, sequence_codes, sequence_starts, sma
 PASSAGE = 50
 WINDOW = 16
 SHARED = PASSAGE - WINDOW + 1
-AROUND = WINDOW - 1
+CODE = 5  # bytes of a run's code; equal runs also have equal shared words
 GRAM = 8
 COMMON = 100_000  # suffixes with the same shared words that one task still compares
-SUFFIX = "key long, around binary, doc_id long, at int"
+SUFFIX = "key long, runs binary, doc_id long, at int"
 SPAN = "doc_id long, start int, end int, earlier boolean, several boolean, run long"
 
 
-def suffixes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Text, word position, code and surroundings of each kept suffix.
+def suffixes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:
+    """Text, word position and code of each kept suffix, and the runs that chose it.
 
-    Surroundings are the codes of the words after the shared ones, then those
-    before the suffix, nearest first, then how many words before the suffix the
-    first run that chose it begins, and how many runs did.
+    Runs are bytes: how many words before the suffix the first run begins, then
+    the code of each run. Every further run begins one word later.
     """
     words = split_words(texts)
     windows = sequence_starts(words.first, PASSAGE)
     if not len(windows):
-        return (np.zeros(0, int),) * 3 + (np.zeros((0, 2 * AROUND + 2), np.uint8),)
+        return (np.zeros(0, int),) * 3 + (pa.array([], pa.binary()),)
     grams = np.lib.stride_tricks.sliding_window_view(sequence_codes(words.code, GRAM), WINDOW)
-    kept, first, runs = np.unique(windows + grams.argmin(axis=1)[windows], return_index=True, return_counts=True)
+    kept, first = np.unique(windows + grams.argmin(axis=1)[windows], return_index=True)
     key = np.zeros(len(kept), dtype=np.uint64)
     for j in range(SHARED):
         key = key * np.uint64(BASE) + words.code[kept + j]
     text = np.searchsorted(words.first, kept, side="right") - 1
-    small = (words.code >> np.uint64(56)).astype(np.uint8)
-    step = np.arange(AROUND)
-    after, before = kept[:, None] + SHARED + step, kept[:, None] - 1 - step
-    around = np.concatenate([
-        small[np.minimum(after, len(small) - 1)], small[np.maximum(before, 0)],
-        (kept - windows[first])[:, None], runs[:, None],
-    ], axis=1)
-    return text, kept - words.first[text], mix(key).view(np.int64), around.astype(np.uint8)
+    offsets = np.arange(len(kept) + 1) + CODE * np.append(first, len(windows))
+    runs = np.zeros(offsets[-1], np.uint8)
+    coded = np.ones(len(runs), bool)
+    coded[offsets[:-1]] = False
+    runs[~coded] = kept - windows[first]
+    runs[coded] = sequence_codes(words.code, PASSAGE)[windows].view(np.uint8).reshape(-1, 8)[:, :CODE].ravel()
+    packed = pa.Array.from_buffers(pa.binary(), len(kept), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(runs)])
+    return text, kept - words.first[text], mix(key).view(np.int64), packed
 
 
 def _keep_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         done = 0
         for part in small_batches(batch.column("text"), 1 << 20):
-            text, at, key, around = suffixes(part)
+            text, at, key, runs = suffixes(part)
             ids = batch.column("doc_id").to_numpy(zero_copy_only=False)[done + text]
-            offsets = pa.array(np.arange(len(at) + 1) * around.shape[1], pa.int32())
-            packed = pa.Array.from_buffers(pa.binary(), len(at), [None, offsets.buffers()[1], pa.py_buffer(around.tobytes())])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(key, pa.int64()), packed, pa.array(ids, pa.int64()), pa.array(at, pa.int32())],
-                ["key", "around", "doc_id", "at"],
+                [pa.array(key, pa.int64()), runs, pa.array(ids, pa.int64()), pa.array(at, pa.int32())],
+                ["key", "runs", "doc_id", "at"],
             )
             done += len(part)
 
 
-def _runs(key: np.ndarray, around: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _runs(key: np.ndarray, runs: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each run that chose one of the suffixes: which suffix, how many words before it the run begins, and its code."""
-    codes = np.zeros((2, AROUND + 1, len(key)), dtype=np.uint64)  # of the nearest 0, 1, ... words after and before
-    for j in range(AROUND):
-        for side in (0, 1):
-            codes[side, j + 1] = codes[side, j] * np.uint64(BASE) + around[:, side * AROUND + j] + np.uint64(1)
-    count = around[:, -1].astype(int)
+    _, offsets, data = runs.buffers()
+    offsets = np.frombuffer(offsets, np.int32)[runs.offset : runs.offset + len(runs) + 1]
+    data, begin = np.frombuffer(data, np.uint8), offsets[:-1]
+    count = (np.diff(offsets) - 1) // CODE
     suffix = np.repeat(np.arange(len(key)), count)
-    lead = around[suffix, -2] - (np.arange(len(suffix)) - np.repeat(np.cumsum(count) - count, count))
-    before, after = mix(codes[1, lead, suffix] + lead.astype(np.uint64)), codes[0, AROUND - lead, suffix]
-    return suffix, lead, mix(key.view(np.uint64)[suffix] + mix(before + after)).view(np.int64)
+    nth = np.arange(len(suffix)) - np.repeat(np.cumsum(count) - count, count)
+    place, code = begin[suffix] + 1 + CODE * nth, np.zeros(len(suffix), np.uint64)
+    for j in range(CODE):
+        code |= data[place + j].astype(np.uint64) << np.uint64(8 * j)
+    return suffix, data[begin].astype(int)[suffix] - nth, mix(key.view(np.uint64)[suffix] + mix(code)).view(np.int64)
 
 
-def _spans(key: np.ndarray, doc: np.ndarray, at: np.ndarray, around: np.ndarray, whole: bool) -> pa.RecordBatch:
+def _spans(key: np.ndarray, doc: np.ndarray, at: np.ndarray, runs: pa.Array, whole: bool) -> pa.RecordBatch:
     """Spans of the runs that several documents have.
 
     Unless these are the ``whole`` suffixes of their keys, runs of which no
     smaller id is here stand alone, with their code and whether ``several``
     documents here have them.
     """
-    suffix, lead, run = _runs(key, around)
+    suffix, lead, run = _runs(key, runs)
     start, doc = at[suffix] - lead, doc[suffix]
     order = np.argsort(run)
     bounds, d = group_bounds(run[order]), doc[order]
@@ -132,7 +129,7 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def compare(table: pa.Table, first: bool, last: bool) -> Iterator[pa.RecordBatch]:
         key, doc, at = (table[c].to_numpy() for c in ("key", "doc_id", "at"))
-        around = np.frombuffer(b"".join(table["around"].to_pylist()), np.uint8).reshape(len(key), -1)
+        runs = table["runs"].combine_chunks()
         bounds = group_bounds(key)
         size, begin = np.diff(bounds), bounds[:-1]
         beyond = size > COMMON
@@ -142,7 +139,7 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         here, partly = (np.flatnonzero(np.repeat(x, size)) for x in (repeated & ~beyond, beyond))
         parts = [(here, True)] if len(here) else []
         for i, whole in parts + [(partly[k : k + COMMON], False) for k in range(0, len(partly), COMMON)]:
-            yield _spans(key[i], doc[i], at[i], around[i], whole)
+            yield _spans(key[i], doc[i], at[i], runs.take(pa.array(i)), whole)
 
     held, first = None, True
     for table in whole_groups(batches, "key"):

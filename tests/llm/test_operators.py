@@ -5,6 +5,8 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import re
+import string
 
 import numpy as np
 import pytest
@@ -12,6 +14,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from reviewlens.llm import language, leaks, neighbours, pieces, repeats, secrets, similar, tokens, toxicity, urls
+from tests.conftest import data_dir
 
 DOCUMENT = "doc_id long, text string, lang string, source string, leak string, rep string"
 
@@ -106,7 +109,7 @@ def test_passages_around_a_notice_that_many_documents_have(spark, monkeypatch, c
     found = repeats.repeated_passages(documents(many, texts)).collect()
     marked, true = {(r.doc_id, k) for r in found for k in range(r.start, r.end)}, words_in_repeats(texts)
     assert {i for i, _ in true} == {7, 207, 90, 250}
-    assert true <= marked and len(marked - true) <= 0.02 * len(true) + 2
+    assert marked == true
 
 
 def test_dropping_later_copies_leaves_the_first_of_each_passage(spark):
@@ -230,3 +233,12 @@ def test_digests_of_queries_match_their_outputs(spark, tmp_path):
     row = by_id(secrets.document_secrets(spark, str(tmp_path)), "n_assign", "base_sha256", "spans")
     assert row[0] == (1, hashlib.sha256(b"assign:0:19").hexdigest(), "assign:0:19")
     assert row[1] == (0, hashlib.sha256(b"").hexdigest(), "")
+
+
+def test_repeated_passages_of_a_whole_table(spark):
+    """Every word of every shared run of 50 words, and no other, on real tables."""
+    lower = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
+    docs = spark.read.parquet(data_dir("sf0.01") + "/documents.parquet").select("doc_id", "text")
+    ids, texts = zip(*[(r.doc_id, " ".join(re.findall(r"[0-9A-Za-z\x80-\U0010ffff]+", r.text or "")).translate(lower)) for r in docs.collect()])
+    spans = repeats.repeated_passages(docs).collect()
+    assert {(r.doc_id, k) for r in spans for k in range(r.start, r.end)} == {(ids[i], k) for i, k in words_in_repeats(texts)}
