@@ -28,3 +28,9 @@ def test_similar_pairs_leave_their_blocks_complete(spark):
     for r in social.user_similarity(ratings, chunk_size=5, most=3).collect():
         got.setdefault(r["user_a"], set()).add(r["user_b"])
     assert got == {user: set(partners[:3]) for user, partners in best.items()}
+
+
+def test_co_ratings_come_in_runs(spark):
+    rows = social.co_rating_pairs(_ratings(spark)).coalesce(1).collect()
+    runs = [sum(a[2] != b[2] or a[i] != b[i] for a, b in zip(rows, rows[1:])) + 1 for i in (0, 1)]
+    assert min(runs) == len({(r["user_a"], r["business_id"]) for r in rows})
