@@ -30,6 +30,18 @@ def test_similar_pairs_leave_their_blocks_complete(spark):
     assert got == {user: set(partners[:3]) for user, partners in best.items()}
 
 
+def test_names_go_to_the_pairs(spark):
+    people = spark.createDataFrame([("u01", "Ann")], "user_id string, user_name string")
+    pairs = spark.createDataFrame([("u02", "u01", 0.5)], "user_a string, user_b string, similarity double")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        named = social.friend_recommendations(pairs, people)
+        assert "SortMergeJoin" not in named._jdf.queryExecution().executedPlan().toString()
+        assert [tuple(r) for r in named.collect()] == [("u02", "u01", "Ann", 0.5)]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_co_ratings_come_in_runs(spark):
     rows = social.co_rating_pairs(_ratings(spark)).coalesce(1).collect()
     runs = [sum(a[2] != b[2] or a[i] != b[i] for a, b in zip(rows, rows[1:])) + 1 for i in (0, 1)]
