@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 
+import numpy as np
+
+from reviewlens.functions.products import sparse_products
 from reviewlens.operators import social
 
 RATINGS = [(f"u{i % 37:02}", f"b{i * i % 11}", float(1 + i % 5)) for i in range(90)]
@@ -46,3 +49,16 @@ def test_co_ratings_come_in_runs(spark):
     rows = social.co_rating_pairs(_ratings(spark)).coalesce(1).collect()
     runs = [sum(a[2] != b[2] or a[i] != b[i] for a, b in zip(rows, rows[1:])) + 1 for i in (0, 1)]
     assert min(runs) == len({(r["user_a"], r["business_id"]) for r in rows})
+
+
+def test_products_match_all_pairs(spark):
+    rng = np.random.default_rng(3)
+    weights = rng.integers(0, 3, (60, 12)) * (rng.random((60, 12)) < 0.4)
+    rows = [(f"r{i:02}", [(int(j), float(w)) for j, w in enumerate(row) if w], [f"r{i:02}", f"r{(i + 1) % 60:02}"]) for i, row in enumerate(weights)]
+    table = spark.createDataFrame(rows, "id string, entries array<struct<key:long,w:double>>, skip array<string>")
+    got = {(r["id"], r["partner"]): r["product"] for r in sparse_products(table, table, 4, block_rows=17).collect()}
+    want = {}
+    for i, row in enumerate(weights @ weights.T):
+        partners = [j for j in range(60) if row[j] > 0 and j not in (i, (i + 1) % 60)]
+        want |= {(f"r{i:02}", f"r{j:02}"): row[j] for j in sorted(partners, key=lambda j: (-row[j], j))[:4]}
+    assert got == want
