@@ -4,9 +4,10 @@ from __future__ import annotations
 
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from reviewlens.functions.products import sparse_products
-from reviewlens.operators import social
+from reviewlens.operators import recommend, social
 
 RATINGS = [(f"u{i % 37:02}", f"b{i * i % 11}", float(1 + i % 5)) for i in range(90)]
 
@@ -62,3 +63,12 @@ def test_products_match_all_pairs(spark):
         partners = [j for j in range(60) if row[j] > 0 and j not in (i, (i + 1) % 60)]
         want |= {(f"r{i:02}", f"r{j:02}"): row[j] for j in sorted(partners, key=lambda j: (-row[j], j))[:4]}
     assert got == want
+
+
+def test_keyword_matches_are_not_shuffled_as_pairs(spark):
+    texts = [("u1", "b1", 5, "pizza pasta"), ("u2", "b2", 5, "pizza wine"), ("u3", "b3", 2, "tea")]  # made up
+    reviews = spark.createDataFrame(texts, "rev_user_id string, rev_business_id string, rev_stars int, rev_text string")
+    business = reviews.select(F.col("rev_business_id").alias("business_id"))
+    found = recommend.keyword_recommendations(reviews, business)
+    assert _shuffles_after_products(found) == 1  # each member's best, not the terms of a pair
+    assert [(r["user_id"], r["business_id"], r["rank"]) for r in found.orderBy("user_id").collect()] == [("u1", "b2", 1), ("u2", "b1", 1)]
