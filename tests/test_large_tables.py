@@ -4,10 +4,11 @@ from __future__ import annotations
 
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from reviewlens.functions.products import sparse_products
-from reviewlens.operators import recommend, social
+from reviewlens.operators import graph, recommend, social
 
 RATINGS = [(f"u{i % 37:02}", f"b{i * i % 11}", float(1 + i % 5)) for i in range(90)]
 
@@ -72,3 +73,16 @@ def test_keyword_matches_are_not_shuffled_as_pairs(spark):
     found = recommend.keyword_recommendations(reviews, business)
     assert _shuffles_after_products(found) == 1  # each member's best, not the terms of a pair
     assert [(r["user_id"], r["business_id"], r["rank"]) for r in found.orderBy("user_id").collect()] == [("u1", "b2", 1), ("u2", "b1", 1)]
+
+
+def test_friend_graph_sends_no_table_through_the_driver(spark):
+    users = spark.createDataFrame([("a", "b,c"), ("b", "c,d"), ("c", "a"), ("d", "")], "user_id string, user_friends string")
+    edges = graph.friend_edges(users)
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "1b")  # any broadcast fails
+    try:
+        ranks = graph.friend_pagerank(edges)
+        assert ranks.agg(F.sum("pagerank")).first()[0] == pytest.approx(1.0)
+        found = graph.graph_friend_recommendations(edges, ranks, users).collect()
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
+    assert {(r["user_id"], r["candidate_id"]) for r in found} == {("a", "d"), ("b", "a"), ("c", "b")}
