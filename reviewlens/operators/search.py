@@ -30,6 +30,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 EARTH_RADIUS_KM = 6371.0088
 DEFAULT_RADIUS_KM = 5.0
 WIDEN = 10.0
+MOST_BLOCKS = 32  # into which requests and businesses are cut for the embedding search
 # Finest grid cell edge, in km of chord length; level L has edges FINEST * 2^L.
 FINEST_CELL_KM = 0.5
 GRID_LEVELS = 16  # 0.5 km * 2^15 exceeds the Earth's diameter: the top level holds everything
@@ -179,43 +180,47 @@ _SCORED = T.StructType(
 )
 
 
-def _block_top_k(k: int):
+def _block_top_k(k: int, rows: int = 256, width: int = 1024):
     def score(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         if left.empty or right.empty:
             return pd.DataFrame({"request_id": [], "business_id": [], "similarity": []})
+        right = right.sort_values("business_id")
         q = np.stack(left["vec"].to_numpy()).astype(np.float64)
         c = np.stack(right["vec"].to_numpy()).astype(np.float64)
         q /= np.linalg.norm(q, axis=1, keepdims=True)
         c /= np.linalg.norm(c, axis=1, keepdims=True)
-        sims = q @ c.T
-        ids = right["business_id"].to_numpy()
-        id_rank = np.argsort(np.argsort(ids.astype(str), kind="stable"), kind="stable")
-        # Keep each request's best k in this block by (rounded similarity desc, id asc).
-        order = np.lexsort((np.broadcast_to(id_rank, sims.shape), -np.round(sims, 6)), axis=1)[:, :k]
-        rows = np.repeat(np.arange(len(left)), order.shape[1])
-        cols = order.reshape(-1)
-        return pd.DataFrame(
-            {
-                "request_id": left["request_id"].to_numpy()[rows],
-                "business_id": ids[cols],
-                "similarity": sims[rows, cols],
-            }
-        )
+        rough_q, rough_c, found = q.astype(np.float32), c.astype(np.float32), []
+        for i in range(0, len(q), rows):
+            # The k-th best of the first businesses is a floor for all others. They are compared in single
+            # precision first, and the few that may reach the floor again in double precision.
+            sims = q[i : i + rows] @ c[:width].T
+            floor = np.partition(sims, -k, axis=1)[:, -k] - 1e-5 if sims.shape[1] >= k else np.full(len(sims), -2.0)
+            near = [np.nonzero(sims >= floor[:, None])]
+            for j in range(width, len(c), width):
+                r, b = np.nonzero(rough_q[i : i + rows] @ rough_c[j : j + width].T >= floor[:, None].astype(np.float32))
+                near.append((r, b + j))
+            r, b = (np.concatenate(x) for x in zip(*near))
+            exact = np.einsum("ij,ij->i", q[r + i], c[b])
+            order = np.lexsort((b, -np.round(exact, 6), r))
+            r, b, exact = r[order], b[order], exact[order]
+            best = np.arange(len(r)) - np.searchsorted(r, r) < k
+            found.append((r[best] + i, b[best], exact[best]))
+        r, b, exact = (np.concatenate(x) for x in zip(*found))
+        return pd.DataFrame({"request_id": left["request_id"].to_numpy()[r], "business_id": right["business_id"].to_numpy()[b], "similarity": exact})
 
     return score
 
 
 def embedding_search(
-    requests: DataFrame, vectors: DataFrame, k: int = 5, block_rows: int = 2048
+    requests: DataFrame, vectors: DataFrame, k: int = 5, block_rows: int = 8192
 ) -> DataFrame:
     """Top-k businesses per request by cosine similarity of 32-value embeddings.
 
     Exact search compares every request with every business vector. The
-    work is cut into (request block, business block) cells of at most
-    ``block_rows`` rows per side; each cell is one numpy matrix product inside
-    a cogrouped Pandas function that returns only its k best per request, and
-    a final per-request top-k merges the cells. Block counts follow the
-    measured table sizes, so every task does bounded work.
+    work is cut into (request block, business block) cells, at most
+    ``MOST_BLOCKS`` blocks a side; each cell multiplies slices of bounded size
+    inside a cogrouped Pandas function that returns only its k best per
+    request, and a final per-request top-k merges the cells.
     """
     def norm_ok(c):
         return F.aggregate(c, F.lit(0.0).cast("double"), lambda acc, x: acc + x * x) > 0
@@ -226,7 +231,7 @@ def embedding_search(
     c = vectors.where(F.col("embedding").isNotNull() & norm_ok(F.col("embedding"))).select(
         "business_id", F.col("embedding").alias("vec")
     )
-    partial = paired_blocks(q, c, "request_id", "business_id", block_rows).applyInPandas(_block_top_k(k), _SCORED)
+    partial = paired_blocks(q, c, "request_id", "business_id", block_rows, MOST_BLOCKS).applyInPandas(_block_top_k(k), _SCORED)
     return top_k_per_group(
         partial, ["request_id"], [F.round("similarity", 6).desc(), F.col("business_id").asc()], k
     ).select("request_id", "business_id", "similarity", F.col("rank").cast("int"))

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from reviewlens.functions.blocks import paired_blocks
 from reviewlens.functions.products import sparse_products
-from reviewlens.operators import graph, recommend, social
+from reviewlens.operators import graph, recommend, search, social
 
 RATINGS = [(f"u{i % 37:02}", f"b{i * i % 11}", float(1 + i % 5)) for i in range(90)]
 
@@ -86,3 +88,21 @@ def test_friend_graph_sends_no_table_through_the_driver(spark):
     finally:
         spark.conf.unset("spark.sql.maxBroadcastTableSize")
     assert {(r["user_id"], r["candidate_id"]) for r in found} == {("a", "d"), ("b", "a"), ("c", "b")}
+
+
+def test_blocks_can_be_few(spark):
+    ids = spark.range(200)
+    cells = paired_blocks(ids, ids, "id", "id", 10, 3).applyInPandas(lambda a, b: pd.DataFrame({"n": [len(a) * len(b)]}), "n long")
+    assert sorted(r["n"] > 0 for r in cells.collect()) == [True] * 9
+
+
+def test_embedding_search_finds_the_best_beyond_the_first_slice():
+    rng = np.random.default_rng(5)
+    q, c = rng.normal(size=(20, 8)), rng.normal(size=(90, 8))
+    c[70:80] = c[:10]  # equally similar ones go by id
+    found = search._block_top_k(5, rows=7, width=16)(
+        pd.DataFrame({"request_id": range(20), "vec": list(q)}), pd.DataFrame({"business_id": [f"b{i:02}" for i in range(90)], "vec": list(c)})
+    )
+    sims = (q / np.linalg.norm(q, axis=1)[:, None]) @ (c / np.linalg.norm(c, axis=1)[:, None]).T
+    want = [(i, f"b{j:02}") for i in range(20) for j in sorted(range(90), key=lambda j: (-round(sims[i, j], 6), j))[:5]]
+    assert list(zip(found["request_id"], found["business_id"])) == want
