@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from reviewlens.sources.stores import append_changes, read_changes
 from reviewlens.sources.tables import SEARCH_REQUESTS
+from reviewlens.streaming.review_feed import FILES_PER_BATCH
 from reviewlens.streaming.state import stateful_session
 
 _KEYS = ["hour_start", "client"]
@@ -28,7 +29,7 @@ def hour_start(ts):
     )
 
 
-def search_log(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
+def search_log(spark: SparkSession, landing: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     return (
         spark.readStream.schema(SEARCH_REQUESTS)
         .option("maxFilesPerTrigger", files_per_batch)
@@ -73,7 +74,7 @@ def _run(frame: DataFrame, table: str, checkpoint: str) -> None:
 
 
 def run_hourly_search_counts(
-    spark: SparkSession, landing: str, folder: str, files_per_batch: int = 1
+    spark: SparkSession, landing: str, folder: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Consume the files now in ``landing``; return (hour_start, client) traffic counts.
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import os
+import tempfile
 
 import numpy as np
 import pandas as pd
@@ -11,6 +14,8 @@ from pyspark.sql import functions as F
 from reviewlens.functions.blocks import paired_blocks
 from reviewlens.functions.products import sparse_products
 from reviewlens.operators import graph, recommend, search, social
+from reviewlens.sources.tables import SEARCH_REQUESTS
+from reviewlens.streaming.search_log import run_hourly_search_counts
 
 RATINGS = [(f"u{i % 37:02}", f"b{i * i % 11}", float(1 + i % 5)) for i in range(90)]
 
@@ -106,3 +111,15 @@ def test_embedding_search_finds_the_best_beyond_the_first_slice():
     sims = (q / np.linalg.norm(q, axis=1)[:, None]) @ (c / np.linalg.norm(c, axis=1)[:, None]).T
     want = [(i, f"b{j:02}") for i in range(20) for j in sorted(range(90), key=lambda j: (-round(sims[i, j], 6), j))[:5]]
     assert list(zip(found["request_id"], found["business_id"])) == want
+
+
+@pytest.mark.parametrize("run, checkpoint", [(run_hourly_search_counts, "requests_checkpoint")])
+def test_waiting_search_logs_are_read_in_one_batch(spark, run, checkpoint):
+    root = tempfile.mkdtemp(prefix="searches-", dir="/tmp")
+    at = dt.datetime(2022, 3, 1, 10)
+    for i in range(3):
+        row = (i, "u1", "pizza", None, None, None, at + dt.timedelta(days=i), "ios", None)
+        spark.createDataFrame([row], SEARCH_REQUESTS).coalesce(1).write.mode("append").parquet(f"{root}/landing")
+    run(spark, f"{root}/landing", f"{root}/state").collect()
+    sources = [f for f in os.listdir(f"{root}/state/{checkpoint}/sources/0") if not f.startswith(".")]
+    assert len(sources) == 1
