@@ -26,6 +26,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from reviewlens.sources.stores import append_changes, read_changes
 from reviewlens.sources.tables import SEARCH_REQUESTS
+from reviewlens.streaming.review_feed import FILES_PER_BATCH
 from reviewlens.streaming.state import stateful_session
 
 PAUSE = 30 * 24 * 3600 * 1_000_000  # microseconds
@@ -78,7 +79,7 @@ def session_changes(log: DataFrame) -> DataFrame:
     )
 
 
-def run_search_sessions(spark: SparkSession, landing: str, folder: str, files_per_batch: int = 1) -> DataFrame:
+def run_search_sessions(spark: SparkSession, landing: str, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Consume the files now in ``landing`` and return all sessions so far.
 
     ``folder`` holds the log of sessions and the checkpoint, from which a later

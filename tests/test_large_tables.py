@@ -16,6 +16,7 @@ from reviewlens.functions.products import sparse_products
 from reviewlens.operators import graph, recommend, search, social
 from reviewlens.sources.tables import SEARCH_REQUESTS
 from reviewlens.streaming.search_log import run_hourly_search_counts
+from reviewlens.streaming.search_sessions import run_search_sessions
 
 RATINGS = [(f"u{i % 37:02}", f"b{i * i % 11}", float(1 + i % 5)) for i in range(90)]
 
@@ -113,7 +114,7 @@ def test_embedding_search_finds_the_best_beyond_the_first_slice():
     assert list(zip(found["request_id"], found["business_id"])) == want
 
 
-@pytest.mark.parametrize("run, checkpoint", [(run_hourly_search_counts, "requests_checkpoint")])
+@pytest.mark.parametrize("run, checkpoint", [(run_hourly_search_counts, "requests_checkpoint"), (run_search_sessions, "checkpoint")])
 def test_waiting_search_logs_are_read_in_one_batch(spark, run, checkpoint):
     root = tempfile.mkdtemp(prefix="searches-", dir="/tmp")
     at = dt.datetime(2022, 3, 1, 10)
