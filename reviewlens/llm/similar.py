@@ -10,7 +10,9 @@ often as the target recall asks.
 The similarity of candidates is then computed exactly. Copies, documents with
 the same set of 5-grams, take part once, with their number. Candidates are
 first joined to clusters, and a cluster is compared in pairs of blocks of
-``BLOCK`` documents, which tasks share; pairs never become rows.
+``BLOCK`` documents, which tasks share; pairs never become rows. Blocks of
+a large cluster hold no texts, but only the 5-grams in which a document and the
+first one of its cluster, the hub, differ, which are few in near copies.
 
 Cases: a text of one to four words is one 5-gram of its own; a text that is
 null or has no words is like no other; rows with a null id are left out, and rows
@@ -39,7 +41,7 @@ SPREAD = 1.5  # tokens that two documents of just the wanted similarity share in
 SMALL = 256  # documents in a bucket that is compared pair by pair
 DENSE = 0.6  # a split that leaves this share of a bucket together shows that its documents are alike
 DEPTH = 8
-BLOCK = 200
+BLOCK = 400
 ORDERS = np.random.default_rng(13).integers(1, 2**63, TOKENS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 SKETCH = "struct<high:long,low:long,n:int,tokens:array<long>,bits:binary>"
 
@@ -177,49 +179,95 @@ def _pairs_in_buckets(similarity: float):
     return find
 
 
+def _apart_from_hub(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The size of each document's set, and the codes that only it or only the hub of its cluster has."""
+    for batch in batches:
+        start = 0
+        for texts in small_batches(batch.column("text")):
+            rows, start = batch.slice(start, len(texts)), start + len(texts)
+            root = rows.column("root").to_numpy()
+            new = np.diff(root, prepend=root[0] - 1) != 0
+            hub_codes, hub_first = shingle_sets(rows.column("hub").filter(pa.array(new)))
+            codes, first = shingle_sets(texts)
+            size = np.diff(first)
+            hub = np.cumsum(new) - 1
+            hub_size = np.diff(hub_first)[hub]
+            place = np.arange(hub_size.sum()) + np.repeat(hub_first[hub] - np.cumsum(hub_size) + hub_size, hub_size)
+            owner = np.concatenate([np.repeat(np.arange(len(rows)), size), np.repeat(np.arange(len(rows)), hub_size)])
+            both = np.concatenate([codes, hub_codes[place]])
+            order = np.lexsort((both, owner))
+            owner, both = owner[order], both[order]
+            same = (both[1:] == both[:-1]) & (owner[1:] == owner[:-1])
+            alone = ~(np.append(same, False) | np.insert(same, 0, False))[: len(both)]
+            bounds = np.searchsorted(owner[alone], np.arange(len(rows) + 1))
+            apart = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(both[alone].view(np.int64)))
+            kept = [rows.column(c) for c in ("rep", "root", "blocks", "side", "copies")]
+            yield pa.RecordBatch.from_arrays([*kept, pa.array(size), apart], ["rep", "root", "blocks", "side", "copies", "size", "apart"])
+
+
+def _common(codes: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """How many codes each two sets of a group share."""
+    n = len(first) - 1
+    owner = np.repeat(np.arange(n), np.diff(first))
+    _, code, times = np.unique(codes, return_inverse=True, return_counts=True)
+    shared = times[code] > 1
+    column = np.cumsum(times > 1)[code[shared]] - 1
+    owner = owner[shared]
+    common = np.zeros((n, n), dtype=np.float32)
+    order = np.argsort(column, kind="stable")
+    column, owner = column[order], owner[order]
+    columns = int(column[-1]) + 1 if len(column) else 0
+    for low in range(0, columns, 4096):
+        high = min(low + 4096, columns)
+        a, b = np.searchsorted(column, [low, high])
+        there = np.zeros((n, high - low), dtype=np.float32)
+        there[owner[a:b], column[a:b] - low] = 1
+        common += there @ there.T
+    return common
+
+
+def _least_linked(linked: np.ndarray) -> np.ndarray:
+    """The smallest row that each row of a symmetric matrix is linked to, directly or not."""
+    root = np.arange(len(linked))
+    while True:
+        after = np.minimum(root, np.where(linked, root, len(root)).min(axis=1))
+        after = after[after]
+        if np.array_equal(after, root):
+            return root
+        root = after
+
+
 def _compare_blocks(similarity: float):
     """Links of each document to those of the other block, or within one block, and a root that it is linked to."""
 
-    def links(x: np.ndarray, first: np.ndarray) -> np.ndarray:
-        """Which pairs of a group are similar, from the codes of its sets."""
-        size = np.diff(first)
-        owner = np.repeat(np.arange(len(size)), size)
-        _, code, times = np.unique(x, return_inverse=True, return_counts=True)
-        shared = times[code] > 1
-        column = np.cumsum(times > 1)[code[shared]] - 1
-        owner = owner[shared]
-        common = np.zeros((len(size), len(size)), dtype=np.float32)
-        order = np.argsort(column, kind="stable")
-        column, owner = column[order], owner[order]
-        for low in range(0, int(column[-1]) + 1 if len(column) else 0, 4096):
-            a, b = np.searchsorted(column, [low, low + 4096])
-            there = np.zeros((len(size), 4096), dtype=np.float32)
-            there[owner[a:b], column[a:b] - low] = 1
-            common += there @ there.T
-        return common >= similarity * (size[:, None] + size - common) - 1e-6
-
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "task"):
             table = table.combine_chunks()
             rep, copies = table["rep"].to_numpy(), table["copies"].to_numpy()
             side, inner = table["side"].to_numpy(), table["inner"].to_numpy(zero_copy_only=False)
-            parts = [shingle_sets(x) for x in small_batches(table["text"].combine_chunks())]
-            codes = np.concatenate([c for c, _ in parts])
-            size = np.concatenate([np.diff(f) for _, f in parts])
-            first = np.concatenate([[0], np.cumsum(size)])
+            if "text" in table.column_names:
+                parts = [shingle_sets(x) for x in small_batches(table["text"].combine_chunks())]
+                codes = np.concatenate([c for c, _ in parts])
+                size = own = np.concatenate([np.diff(f) for _, f in parts])
+            else:
+                apart = pa.concat_arrays(table["apart"].chunks)
+                codes, own, size = apart.flatten().to_numpy(), apart.value_lengths().to_numpy().astype(np.int64), table["size"].to_numpy()
+            first = np.concatenate([[0], np.cumsum(own)])
             n_links, root = np.zeros(len(rep), np.int64), rep.copy()
             bounds = group_bounds(table["task"].to_numpy())
             for a, b in zip(bounds[:-1], bounds[1:]):
                 if b - a < 2:
                     continue
-                linked = links(codes[first[a] : first[b]], first[a : b + 1] - first[a])
+                # Two sets differ in as many codes as their differences from the hub do.
+                sizes = size[a:b, None] + size[a:b]
+                differ = own[a:b, None] + own[a:b] - 2 * _common(codes[first[a] : first[b]], first[a : b + 1] - first[a])
+                linked = sizes - differ >= similarity * (sizes + differ) - 2e-6
                 # Rows of one document that repeat are no links, nor are pairs that another task compares.
                 linked &= rep[a:b, None] != rep[a:b]
                 if not inner[a]:
                     linked &= side[a:b, None] != side[a:b]
                 n_links[a:b] = linked @ copies[a:b]
-                own = roots_of(*np.nonzero(linked), b - a)
-                root[a:b] = rep[a:b][own]
+                root[a:b] = rep[a:b][_least_linked(linked)]
             yield pa.RecordBatch.from_arrays([pa.array(rep), pa.array(n_links), pa.array(root)], ["rep", "n_links", "root"])
 
     return compare
@@ -263,16 +311,24 @@ def similar_documents(
         .join(kinds.select(F.col("rep").alias("node"), "copies"), "node")
         .withColumn("side", F.pmod(F.xxhash64("node"), F.col("blocks")))
     )
-    compared = (
-        documents.join(members.withColumnRenamed("node", "doc_id"), "doc_id")
+    near = written(documents.join(members.withColumnRenamed("node", "rep"), F.col("doc_id") == F.col("rep")).drop("doc_id"), "near")
+    large = near.where("blocks > 1")
+    hubs = large.where("rep = root").select("root", F.col("text").alias("hub"))
+    apart = (
+        large.join(hubs, "root").select("rep", "root", "blocks", "side", "copies", "text", "hub")
+        .mapInArrow(_apart_from_hub, "rep long, root long, blocks long, side long, copies long, size long, apart array<long>")
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select(
             F.xxhash64("root", F.least("side", "other"), F.greatest("side", "other")).alias("task"),
-            F.col("doc_id").alias("rep"), "copies", "side", (F.col("side") == F.col("other")).alias("inner"), "text",
+            "rep", "copies", "side", (F.col("side") == F.col("other")).alias("inner"), "size", "apart",
         )
-        .repartition("task").sortWithinPartitions("task")
-        .mapInArrow(_compare_blocks(similarity), "rep long, n_links long, root long")
     )
+    whole = near.where("blocks = 1").select(F.col("root").alias("task"), "rep", "copies", "side", F.lit(True).alias("inner"), "text")
+    compared, more = (
+        rows.repartition("task").sortWithinPartitions("task").mapInArrow(_compare_blocks(similarity), "rep long, n_links long, root long")
+        for rows in (whole, apart)
+    )
+    compared = compared.unionByName(more)
     compared = written(compared, "compared")
     classes = components(compared.select(F.col("rep").alias("a"), F.col("root").alias("b"))).withColumnRenamed("node", "rep")
     links = compared.groupBy("rep").agg(F.sum("n_links").alias("n_links"))

@@ -9,6 +9,7 @@ import re
 import string
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -75,6 +76,19 @@ def test_similarity_join_equals_all_pairs(spark):
     assert similar.similar_documents(documents(spark, texts).limit(0)).count() == 0
 
 
+def test_many_near_copies_are_compared_by_what_differs(spark):
+    base = words(200, 3).split()
+    texts = [" ".join([*base[: i % 180], f"new{i}", *base[i % 180 + 1 :]]) for i in range(900)]
+    texts += [" ".join(base[:100] + words(100, 7).split())]
+    found = by_id(similar.similar_documents(documents(spark, texts)), "class_id", "n_links")
+    assert found == {**{i: (0, 899) for i in range(900)}, 900: (900, 0)}
+    columns = {"rep": range(900), "root": [0] * 900, "blocks": [3] * 900, "side": [0] * 900, "copies": [1] * 900}
+    batch = pa.RecordBatch.from_pydict({**columns, "text": texts[:900], "hub": texts[:1] * 900})
+    sent = pa.Table.from_batches(similar._apart_from_hub([batch]))
+    assert set(sent["size"].to_pylist()) == {196}
+    assert max(map(len, sent["apart"].to_pylist())) <= 12  # at most five 5-grams of each text hold a changed word, and the hub has one itself
+
+
 def test_repeated_passages_across_documents_only(spark):
     passage = words(60, 5)
     texts = [*ODD, f"{words(70, 6)} {passage}", f"{passage} {words(80, 7)}", f"{words(49, 8)} {words(30, 9)}", words(49, 8)]
