@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import random
+import re
 from types import SimpleNamespace
 
 import numpy as np
 import pytest
 
+from reviewlens.functions import meetings
 from reviewlens.operators import recommend as ops
 from reviewlens.operators import social as social_ops
 from reviewlens.plans import recommend, social
@@ -117,3 +119,31 @@ def test_hashing_finds_members_who_are_alike_in_busy_businesses(spark):
         assert r["similarity"] == pytest.approx(exact[a, b], abs=1e-9)
         filled += r["similarity"] >= floor[a] - 1e-6
     assert filled >= 0.9 * 20 * 1500
+
+
+def test_pairs_of_similar_members_are_not_shuffled(spark):
+    plan = social.similar_members(spark, data_dir("sf0.001"))._jdf.queryExecution().toString()
+    assert "Exchange" in plan and not re.search(r"hashpartitioning\(user_id#\d+, similar_user_id#\d+", plan)
+
+
+@pytest.mark.parametrize("at_once", [20, 1 << 19])
+def test_best_products_of_rows_that_meet(spark, monkeypatch, at_once):
+    """Rows meet by offered keys and groups; their products count all keys."""
+    monkeypatch.setattr(meetings, "AT_ONCE", at_once)
+    rng = random.Random(3)
+    rows = []
+    for i in range(70):
+        keys = sorted(rng.sample(range(25), rng.choice([0, 1, 3, 6])))
+        rows.append((i, keys, [rng.choice([0.5, 1.0, 2.0]) for _ in keys], [rng.random() < 0.3 for _ in keys], rng.sample(range(9), 2)))
+    table = spark.createDataFrame(rows, "id int, keys array<int>, weights array<double>, offered array<boolean>, groups array<int>")
+    want = set()
+    for i, keys, weights, _, groups in rows:
+        mine, found = dict(zip(keys, weights)), []
+        for j, others, theirs, offered, met in rows[:60]:
+            common = [mine[b] * w for b, w in zip(others, theirs) if b in mine]
+            meet = any(b in mine and o for b, o in zip(others, offered)) or set(groups) & set(met)
+            if i != j and common and meet:
+                found.append((-sum(common), j))
+        want |= {(i, j, -product) for product, j in sorted(found)[:4]}
+    got = meetings.best_met_products(table, table.where("id < 60"), 4).collect()
+    assert {tuple(r) for r in got} == want and len(got) == len(want)
