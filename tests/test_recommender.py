@@ -147,3 +147,12 @@ def test_best_products_of_rows_that_meet(spark, monkeypatch, at_once):
         want |= {(i, j, -product) for product, j in sorted(found)[:4]}
     got = meetings.best_met_products(table, table.where("id < 60"), 4).collect()
     assert {tuple(r) for r in got} == want and len(got) == len(want)
+
+
+def test_friend_job_keeps_each_pair_once(spark, tmp_path):
+    folder = data_dir("sf0.001")
+    social.friend_recommender_job(spark, folder, str(tmp_path / "job"))
+    kept = spark.read.parquet(str(tmp_path / "job" / "user_similarity"))
+    every = {tuple(r) for r in social.user_similarity(spark, folder).collect()}
+    assert 2 * kept.count() == len(every)
+    assert {tuple(r) for r in social_ops.both_directions(kept).select("user_a", "user_b", "common", "similarity").collect()} == every
